@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app: str = "geotide", shuffle_partit
     """Create (or reuse) a session with the library defaults and the UI turned off."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
