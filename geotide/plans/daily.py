@@ -204,10 +204,10 @@ def distinct_messages(posts: DataFrame) -> DataFrame:
 
 def cell_hour_counts(posts: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Distinct messages per (grid_square, UTC hour)."""
-    msgs = distinct_messages(posts.select("post_id", "epoch_s", "lat", "lon"))
-    return (msgs.select(cell_index(F.col("lat"), F.col("lon"), grid).alias("grid_square"),
-                        hour_floor(F.col("epoch_s")).alias("hour"))
-            .groupBy("grid_square", "hour").agg(F.count(F.lit(1)).alias("n")))
+    msgs = posts.select("post_id", "epoch_s", "lat", "lon").filter(F.col("post_id").isNotNull())
+    cells = msgs.select("post_id", cell_index(F.col("lat"), F.col("lon"), grid).alias("grid_square"),
+                        hour_floor(F.col("epoch_s")).alias("hour")).distinct()
+    return cells.groupBy("grid_square", "hour").agg(F.count(F.lit(1)).alias("n"))
 
 
 def cell_hour_message_counts(spark: SparkSession, data_dir: str, grid: Grid = CITY_GRID) -> DataFrame:
@@ -216,9 +216,7 @@ def cell_hour_message_counts(spark: SparkSession, data_dir: str, grid: Grid = CI
 
 
 CELL_HOUR_MESSAGE_COUNTS_SQL = f"""
-WITH m AS (SELECT post_id, any_value(epoch_s) AS epoch_s, any_value(lat) AS lat, any_value(lon) AS lon
-           FROM posts WHERE post_id IS NOT NULL GROUP BY post_id)
 SELECT {_cell_sql('lat', 'lon')} AS grid_square,
-       to_timestamp(floor(epoch_s / 3600) * 3600)::TIMESTAMP AS hour, count(*) AS n
-FROM m GROUP BY ALL
+       to_timestamp(floor(epoch_s / 3600) * 3600)::TIMESTAMP AS hour, count(DISTINCT post_id) AS n
+FROM posts WHERE post_id IS NOT NULL GROUP BY ALL
 """

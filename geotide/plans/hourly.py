@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import evaluate, regions as region_ops
-from ..session import table_root
+from ..session import shared_dir, table_root
 from ..sources.tables import read_table, write_and_read, write_table
 from .regions import next_hour_labels_of, precinct_hour_stats_of, precinct_points
 from .text import terms
@@ -32,6 +32,11 @@ SEED = 111
 FOLDS = 6
 
 
+def positive_probability() -> F.Column:
+    """Probability of label 1; 0 when the model saw only label 0 (a one-class probability vector)."""
+    return F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+
+
 def _month_of(year_months) -> F.Column:
     ym = F.year("hour") * 100 + F.month("hour")
     return ym.isin([y * 100 + m for y, m in year_months])
@@ -161,8 +166,10 @@ FEATURES = CODE_NAMES + NUMERIC + tuple(f"topic_{i}" for i in range(REGION_TOPIC
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frame rows with codes, imputed values, topics and (train only) folds; cached because the
-    six folds and the final fit all read it."""
+    """Frame rows with codes, imputed values, topics and (train only) folds.
+
+    The result is checkpointed to the shared checkpoint folder: the six fold fits and the final fit
+    all read it, and cutting the lineage there keeps each of their plans small."""
     rows, stats, labels = _hourly_inputs(spark, data_dir)
     frame = feature_frame_of(stats, labels)
     frame = apply_means(apply_codes(frame, fit_codes(frame)))
@@ -173,7 +180,8 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     test = frame.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
     both = train.unionByName(test)
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(both)
-    return assembled.persist()
+    shared_dir(spark)
+    return assembled.checkpoint(eager=True)
 
 
 def forest(max_depth: int | None = 3, min_leaf: int = 100) -> RandomForestClassifier:
@@ -192,7 +200,7 @@ def held_out_predictions(data: DataFrame, estimator: RandomForestClassifier) ->
         scored = model.transform(train.filter(F.col("fold") == k))
         parts.append(scored.select("precinct", "hour", "fold", F.col("label").cast("int").alias("label"),
                                    F.col("prediction").cast("int").alias("prediction"),
-                                   vector_to_array("probability")[1].alias("score")))
+                                   positive_probability().alias("score")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -233,10 +241,12 @@ def forest_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of held-out forest probabilities per fold, and the area of their mean curve."""
     preds, _ = held_out_predictions(model_rows(spark, data_dir), forest())
     points = evaluate.roc_points(preds, "fold", "score", "label")
-    per = evaluate.roc_auc(points)
+    sizes = preds.groupBy("fold").agg(F.sum(F.col("label")).cast("bigint").alias("positives"),
+                                      F.sum(1 - F.col("label")).cast("bigint").alias("negatives"))
+    per = sizes.join(evaluate.roc_auc(points).select("fold", "auc"), "fold", "left")
     mean_auc = evaluate.mean_roc(points).agg(F.first("mean_auc")).scalar()
     return per.select(F.col("fold").cast("int"), "positives", "negatives", "auc").unionByName(
-        per.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+        sizes.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
         .select(F.lit(None).cast("int").alias("fold"), "positives", "negatives", mean_auc.alias("auc")))
 
 
@@ -268,7 +278,7 @@ def hourly_test_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
     model = forest().fit(train)
     scored = model.transform(data.filter(F.col("split") == "test"))
-    p1 = vector_to_array("probability")[1]
+    p1 = positive_probability()
     return scored.select("precinct", "hour", F.col("label").cast("int"), p1.alias("probability"),
                          F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))
 
@@ -299,7 +309,7 @@ def hourly_incident_job(spark: SparkSession, data_dir: str, out_dir: str | None
     write_table(imp, f"{root}/importances")
     train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
     model = forest().fit(train)
-    p1 = vector_to_array("probability")[1]
+    p1 = positive_probability()
     forecast = model.transform(data.filter(F.col("split") == "test")).select(
         "precinct", "hour", F.col("label").cast("int"), p1.alias("probability"),
         F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))

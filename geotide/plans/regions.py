@@ -91,19 +91,18 @@ SELECT (SELECT count(*) FROM posts) AS total_rows, matched AS matched_rows,
 def zip_area_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages per postal area (all areas, overlaps counted in each) and per 1000 residents."""
     posts = read_table(spark, data_dir, "posts").select("post_id", "lon", "lat")
-    msgs = posts.filter(F.col("post_id").isNotNull()).dropDuplicates(["post_id"])
+    msgs = posts.filter(F.col("post_id").isNotNull()).distinct()
     areas = read_table(spark, data_dir, "zip_areas")
     hits = (regions.region_join(msgs, regions.regions_from_rings(areas, "zipcode"), predicate="within")
-            .groupBy(F.col("region_id").alias("zipcode")).agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(F.col("region_id").alias("zipcode")).agg(F.count_distinct("post_id").alias("n")))
     out = areas.select("zipcode", "population").join(hits, "zipcode", "left").fillna({"n": 0})
     per = F.when(F.col("population") > 0, F.lit(1000.0) * F.col("n") / F.col("population"))
     return out.select("zipcode", "population", F.col("n").cast("bigint"), per.alias("per_1000"))
 
 
 ZIP_AREA_MESSAGE_COUNTS_SQL = f"""
-WITH m AS (SELECT post_id, any_value(lon) AS lon, any_value(lat) AS lat FROM posts
-           WHERE post_id IS NOT NULL GROUP BY post_id),
-h AS (SELECT z.zipcode, count(*) AS n FROM m, zip_areas z WHERE {_ring_sql('m.lon', 'm.lat', 'z.ring', True)}
+WITH m AS (SELECT DISTINCT post_id, lon, lat FROM posts WHERE post_id IS NOT NULL),
+h AS (SELECT z.zipcode, count(DISTINCT m.post_id) AS n FROM m, zip_areas z WHERE {_ring_sql('m.lon', 'm.lat', 'z.ring', True)}
       GROUP BY z.zipcode)
 SELECT z.zipcode, z.population, coalesce(h.n, 0) AS n,
        CASE WHEN z.population > 0 THEN 1000.0 * coalesce(h.n, 0) / z.population END AS per_1000

@@ -150,22 +150,24 @@ WEEKLY_COUNT_HISTOGRAM_SQL = _histogram_sql(_WEEKLY_SQL, "n", 40, "weeks")
 
 # --------------------------------------------------------------------------- hour matrices
 
-def _distinct_hour_fields(posts: DataFrame) -> DataFrame:
-    """One row per non-null post_id (copies share the event time) with its UTC timestamp."""
-    msgs = posts.select("post_id", "epoch_s").filter(F.col("post_id").isNotNull()).dropDuplicates(["post_id"])
-    return msgs.select(F.timestamp_seconds("epoch_s").alias("ts"))
+def _distinct_ids_by(posts: DataFrame, **keys) -> DataFrame:
+    """Distinct non-null post_id per combination of ``keys`` (columns of the UTC timestamp ``ts``).
+
+    Rows are reduced to distinct (post_id, keys) first, an aggregation combined map-side, so each
+    id counts once per cell even if its copies disagree."""
+    ts = posts.select("post_id", F.timestamp_seconds("epoch_s").alias("ts")).filter(F.col("post_id").isNotNull())
+    cells = ts.select("post_id", *[c.alias(k) for k, c in keys.items()]).distinct()
+    return cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def hour_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages per UTC hour of day and calendar month (years pooled)."""
-    ts = _distinct_hour_fields(_posts(spark, data_dir))
-    return (ts.select(F.hour("ts").alias("hour"), F.month("ts").alias("month"))
-            .groupBy("hour", "month").agg(F.count(F.lit(1)).alias("n")))
+    return _distinct_ids_by(_posts(spark, data_dir), hour=F.hour("ts"), month=F.month("ts"))
 
 
 HOUR_MONTH_COUNTS_SQL = """
-SELECT CAST(hour(t) AS INTEGER) AS hour, CAST(month(t) AS INTEGER) AS month, count(*) AS n
-FROM (SELECT DISTINCT post_id, to_timestamp(epoch_s) AS t FROM posts WHERE post_id IS NOT NULL)
+SELECT CAST(hour(t) AS INTEGER) AS hour, CAST(month(t) AS INTEGER) AS month, count(DISTINCT post_id) AS n
+FROM (SELECT post_id, to_timestamp(epoch_s) AS t FROM posts WHERE post_id IS NOT NULL)
 GROUP BY ALL
 """
 
@@ -189,15 +191,13 @@ FROM range(0, 24) h LEFT JOIN c ON c.hour = h.range GROUP BY h.range
 
 def hour_week_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """24 x 4 matrix of distinct messages, hour by ISO week number modulo 4."""
-    ts = _distinct_hour_fields(_posts(spark, data_dir))
-    counts = (ts.select(F.hour("ts").alias("hour"), (F.weekofyear("ts") % 4).alias("week4"))
-              .groupBy("hour", "week4").agg(F.count(F.lit(1)).alias("n")))
+    counts = _distinct_ids_by(_posts(spark, data_dir), hour=F.hour("ts"), week4=F.weekofyear("ts") % 4)
     return pivots.fixed_pivot(counts, "hour", "week4", [0, 1, 2, 3], ["w0", "w1", "w2", "w3"])
 
 
 HOUR_WEEK_PIVOT_SQL = """
-WITH m AS (SELECT DISTINCT post_id, to_timestamp(epoch_s) AS t FROM posts WHERE post_id IS NOT NULL),
-c AS (SELECT hour(t) AS hour, weekofyear(t) % 4 AS week4, count(*) AS n FROM m GROUP BY ALL)
+WITH m AS (SELECT post_id, to_timestamp(epoch_s) AS t FROM posts WHERE post_id IS NOT NULL),
+c AS (SELECT hour(t) AS hour, weekofyear(t) % 4 AS week4, count(DISTINCT post_id) AS n FROM m GROUP BY ALL)
 SELECT CAST(h.range AS INTEGER) AS hour,
        max(n) FILTER (WHERE week4 = 0) AS w0, max(n) FILTER (WHERE week4 = 1) AS w1,
        max(n) FILTER (WHERE week4 = 2) AS w2, max(n) FILTER (WHERE week4 = 3) AS w3

@@ -19,9 +19,12 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "geotide", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library defaults and the UI turned off."""
+                  extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a local session with the library defaults and the UI turned off.
+
+    In local mode the driver JVM runs every task, so its heap is the memory of the whole job."""
     builder = (SparkSession.builder.master(master).appName(app)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
