@@ -13,13 +13,19 @@ from __future__ import annotations
 import html
 import html.entities
 import re
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# The entity decoder runs in Python workers; ship this module's code with the task so workers need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _or(*items: str) -> str:
     return "(?:" + "|".join(items) + ")"

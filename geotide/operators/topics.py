@@ -7,6 +7,9 @@ one giant token array; each document then holds at most ``num_features`` (bucket
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -15,6 +18,9 @@ from pyspark.sql import functions as F
 
 NUM_FEATURES = 1 << 18
 
+# The vector builder runs in Python workers; ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _sparse(size: int):
     def build(pairs):

@@ -61,25 +61,23 @@ def cell_term_counts(spark: SparkSession, data_dir: str, prediction_date=DEFAULT
 
 # --------------------------------------------------------------------------- entities
 
-def _per_row_counts(matches: Column) -> Column:
-    """Distinct matches of a row with their number of occurrences in it."""
-    return F.transform(F.array_distinct(matches),
-                       lambda e: F.struct(e.alias("entity"), F.size(F.filter(matches, lambda m: m == e)).alias("occ")))
-
-
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences (n) and containing rows (rows) of every hashtag, mention and link."""
     posts = read_table(spark, data_dir, "posts").select("tweet")
     classes = [("hashtag", txt.HASHTAG_ENTITY), ("mention", txt.MENTION_ENTITY), ("link", txt.LINK_ENTITY)]
-    def tagged(cls: str, pattern: str) -> Column:
-        return F.transform(_per_row_counts(txt.extract_all(F.col("tweet"), pattern)),
-                           lambda s: F.struct(F.lit(cls).alias("class"), s["entity"].alias("entity"),
-                                              s["occ"].alias("occ")))
+    def tagged(cls: str, pattern: str, distinct: bool) -> Column:
+        found = txt.extract_all(F.col("tweet"), pattern)
+        found = F.array_distinct(found) if distinct else found
+        return F.transform(found, lambda e: F.struct(F.lit(cls).alias("class"), e.alias("entity")))
+
+    def counted(distinct: bool, name: str) -> DataFrame:
+        per_row = F.flatten(F.array(*[tagged(cls, pat, distinct) for cls, pat in classes]))
+        return (posts.select(F.explode(per_row).alias("h")).select("h.*")
+                .groupBy("class", "entity").agg(F.count(F.lit(1)).alias(name)))
 
-    per_row = F.flatten(F.array(*[tagged(cls, pat) for cls, pat in classes]))
-    hits = posts.select(F.explode(per_row).alias("h")).select("h.*")
-    return hits.groupBy("class", "entity").agg(F.sum("occ").cast("bigint").alias("n"),
-                                               F.count(F.lit(1)).alias("rows"))
+    # n counts every occurrence; rows counts each row once per entity (its distinct matches).
+    return counted(False, "n").join(counted(True, "rows"), ["class", "entity"], "inner").select(
+        "class", "entity", "n", "rows")
 
 
 def _entity_sql(cls: str, pattern: str) -> str:
@@ -122,12 +120,13 @@ def group_term_stats(docs: DataFrame, keys: list[str], text_col: str) -> DataFra
     """Per group and term: ``tf`` (occurrences in the group's documents) and ``df`` (documents of the
     group containing the term), plus ``docs`` = documents in the group.  Rows of ``docs`` are the
     documents; each contributes its distinct terms with their counts, so no row id is needed."""
-    per_doc = docs.select(*keys, _per_row_counts(terms(F.col(text_col))).alias("t"))
+    per_doc = docs.select(*keys, terms(F.col(text_col)).alias("t"))
     n_docs = docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("docs"))
-    stats = (per_doc.select(*keys, F.explode("t").alias("x"))
-             .groupBy(*keys, F.col("x.entity").alias("term"))
-             .agg(F.sum("x.occ").cast("bigint").alias("tf"), F.count(F.lit(1)).alias("df")))
-    return stats.join(n_docs, keys, "inner")
+    tf = (per_doc.select(*keys, F.explode("t").alias("term"))
+          .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf")))
+    df = (per_doc.select(*keys, F.explode(F.array_distinct("t")).alias("term"))
+          .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("df")))
+    return tf.join(df, [*keys, "term"], "inner").join(n_docs, keys, "inner")
 
 
 def top_terms(stats: DataFrame, keys: list[str], max_df: int | None, max_features: int) -> DataFrame:
