@@ -342,3 +342,92 @@ def nonnegative_factors(spark: SparkSession, data_dir: str, rank: int = 5) -> Da
     model = als.fit(data)
     return model.userFactors.join(groups, model.userFactors["id"] == groups["gid"]).select(
         "precinct", "hour", F.col("features").alias("factors"))
+
+
+# --------------------------------------------------------------------------- SQL statements
+
+def _frame_sql() -> str:
+    from .regions import NEXT_HOUR_LABELS_SQL, PRECINCT_HOUR_STATS_SQL
+    train = ", ".join(str(y * 100 + m) for y, m in TRAIN_MONTHS)
+    test = ", ".join(str(y * 100 + m) for y, m in TEST_MONTHS)
+    return f"""
+WITH st AS ({PRECINCT_HOUR_STATS_SQL}),
+lb AS ({NEXT_HOUR_LABELS_SQL}),
+f AS (SELECT st.*, CASE WHEN year(st.hour) * 100 + month(st.hour) IN ({train}) THEN 'train'
+                        WHEN year(st.hour) * 100 + month(st.hour) IN ({test}) THEN 'test' END AS split FROM st)
+SELECT f.precinct, f.hour, f.split, f.counts, f.polarity, f.rtwts, f.fvrts,
+       CAST(isodow(f.hour) - 1 AS INTEGER) AS dayofweek, CAST(month(f.hour) AS INTEGER) AS month,
+       CAST(hour(f.hour) AS INTEGER) AS hour_of_day, coalesce(lb.incidents, 0) AS next_hour_crime,
+       CASE WHEN coalesce(lb.incidents, 0) > 0 THEN 1 ELSE 0 END AS label
+FROM f LEFT JOIN lb ON lb.precinct = f.precinct AND lb.hour = f.hour
+WHERE f.split IS NOT NULL
+"""
+
+
+HOURLY_FEATURE_FRAME_SQL = _frame_sql()
+
+
+def _codes_sql() -> str:
+    parts, joins = [], []
+    for field, name in zip(CATEGORICAL, CODE_NAMES):
+        key = f"coalesce(CAST(fr.{field} AS VARCHAR), 'NAN')"
+        parts.append(f"""c_{field} AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT coalesce(CAST({field} AS VARCHAR), 'NAN') AS v FROM fr WHERE split = 'train'))""")
+        joins.append((f"coalesce(c_{field}.code, (SELECT count(*) FROM c_{field}))::INTEGER AS {name}",
+                      f"LEFT JOIN c_{field} ON c_{field}.v = {key}"))
+    return (f"WITH fr AS ({HOURLY_FEATURE_FRAME_SQL}),\n" + ",\n".join(parts)
+            + "\nSELECT fr.precinct, fr.hour, fr.split, " + ", ".join(j[0] for j in joins)
+            + "\nFROM fr " + " ".join(j[1] for j in joins))
+
+
+LABEL_ENCODE_SQL = _codes_sql()
+
+MEAN_IMPUTE_SQL = (f"WITH fr AS ({HOURLY_FEATURE_FRAME_SQL})\nSELECT precinct, hour, split, "
+                   + ", ".join(f"coalesce(CAST({f} AS DOUBLE), (SELECT avg(CAST({f} AS DOUBLE)) FROM fr "
+                               f"WHERE split = 'train')) AS {f}" for f in NUMERIC)
+                   + " FROM fr")
+
+ROC_POINTS_SQL = f"""
+WITH fr AS ({HOURLY_FEATURE_FRAME_SQL}),
+g AS (SELECT month AS fold, CAST(counts AS DOUBLE) AS score, sum(label) AS pos, sum(1 - label) AS neg
+      FROM fr GROUP BY ALL),
+c AS (SELECT fold, score,
+             sum(pos) OVER (PARTITION BY fold ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+             sum(neg) OVER (PARTITION BY fold ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+             sum(pos) OVER (PARTITION BY fold) AS p, sum(neg) OVER (PARTITION BY fold) AS n,
+             row_number() OVER (PARTITION BY fold ORDER BY score DESC) AS point
+      FROM g),
+pts AS (SELECT fold, point, score AS threshold, tp, fp, p, n FROM c
+        UNION ALL SELECT DISTINCT fold, 0, NULL, 0, 0, p, n FROM c)
+SELECT CAST(fold AS INTEGER) AS fold, CAST(point AS INTEGER) AS point, threshold,
+       CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, tp / p AS tpr, fp / n AS fpr
+FROM pts WHERE p > 0 AND n > 0
+"""
+
+ROC_AUC_SQL = f"""
+WITH pts AS ({ROC_POINTS_SQL}),
+s AS (SELECT *, lag(tpr) OVER (PARTITION BY fold ORDER BY point) AS t0,
+             lag(fpr) OVER (PARTITION BY fold ORDER BY point) AS f0 FROM pts)
+SELECT fold, max(tp) AS positives, max(fp) AS negatives,
+       sum(CASE WHEN f0 IS NULL THEN 0 ELSE (fpr - f0) * (tpr + t0) / 2 END) AS auc
+FROM s GROUP BY fold
+"""
+
+MEAN_ROC_SQL = f"""
+WITH pts AS ({ROC_POINTS_SQL}),
+grid AS (SELECT f.fold, CAST(g.range AS INTEGER) AS i, g.range / 99.0 AS x
+         FROM (SELECT DISTINCT fold FROM pts) f, range(0, 100) g),
+k AS (SELECT grid.fold, grid.i, grid.x, (SELECT max(point) FROM pts WHERE pts.fold = grid.fold AND pts.fpr <= grid.x) AS k0
+      FROM grid),
+t AS (SELECT k.i, k.x,
+             CASE WHEN k.i = 0 THEN 0.0
+                  WHEN b.fpr IS NULL OR b.fpr = a.fpr THEN a.tpr
+                  ELSE a.tpr + (k.x - a.fpr) * (b.tpr - a.tpr) / (b.fpr - a.fpr) END AS tpr
+      FROM k JOIN pts a ON a.fold = k.fold AND a.point = k.k0
+      LEFT JOIN pts b ON b.fold = k.fold AND b.point = k.k0 + 1),
+m AS (SELECT i, any_value(x) AS fpr, CASE WHEN i = 99 THEN 1.0 ELSE avg(tpr) END AS mean_tpr FROM t GROUP BY i),
+s AS (SELECT *, lag(fpr) OVER (ORDER BY i) AS f0, lag(mean_tpr) OVER (ORDER BY i) AS t0 FROM m)
+SELECT i, fpr, mean_tpr,
+       sum(CASE WHEN f0 IS NULL THEN 0 ELSE (fpr - f0) * (mean_tpr + t0) / 2 END) OVER () AS mean_auc
+FROM s
+"""
