@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import evaluate, regions as region_ops
+from ..operators.keys import dense_ids
 from ..session import shared_dir, table_root
 from ..sources.tables import read_table, write_and_read, write_table
 from .regions import next_hour_labels_of, precinct_hour_stats_of, precinct_points
@@ -326,16 +327,14 @@ def _written(spark: SparkSession, path: str) -> bool:
 def nonnegative_factors(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:
     """Five non-negative factors of the precinct-hour tf-idf weights (alternating least squares).
 
-    Rows are precinct-hours and columns terms; ids are dense ranks of the keys.  Output: one row
+    Rows are precinct-hours and columns terms, numbered densely by a distributed two-level rank.  Output: one row
     per precinct-hour with its ``factors`` (array of ``rank`` non-negative doubles).
     """
     from pyspark.ml.recommendation import ALS
     from .text import grouped_tfidf
     weights = grouped_tfidf(spark, data_dir).select("precinct", "hour", "term", "weight")
-    groups = weights.select("precinct", "hour").distinct()
-    groups = groups.withColumn("gid", F.row_number().over(Window.orderBy("precinct", "hour")).cast("int"))
-    vocab = weights.select("term").distinct()
-    vocab = vocab.withColumn("tid", F.row_number().over(Window.orderBy("term")).cast("int"))
+    groups = dense_ids(weights, ["precinct", "hour"], "gid")
+    vocab = dense_ids(weights, ["term"], "tid")
     data = weights.join(groups, ["precinct", "hour"]).join(vocab, "term").persist()
     als = ALS(rank=rank, nonnegative=True, userCol="gid", itemCol="tid", ratingCol="weight", seed=0, maxIter=10,
               regParam=0.01, implicitPrefs=False, coldStartStrategy="drop")
