@@ -327,12 +327,15 @@ def _written(spark: SparkSession, path: str) -> bool:
 def nonnegative_factors(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:
     """Five non-negative factors of the precinct-hour tf-idf weights (alternating least squares).
 
-    Rows are precinct-hours and columns terms, numbered densely by a distributed two-level rank.  Output: one row
-    per precinct-hour with its ``factors`` (array of ``rank`` non-negative doubles).
+    Rows are precinct-hours and columns terms, numbered densely by a distributed two-level rank.
+    Output: one row per precinct-hour with its ``factors`` (array of ``rank`` non-negative doubles).
     """
     from pyspark.ml.recommendation import ALS
     from .text import grouped_tfidf
-    weights = grouped_tfidf(spark, data_dir).select("precinct", "hour", "term", "weight")
+    # Written once: the key numberings and the ratings all read it, and ALS iterates over it.
+    root = table_root(spark, "nonnegative_factors", data_dir)
+    weights = write_and_read(grouped_tfidf(spark, data_dir).select("precinct", "hour", "term", "weight"),
+                             f"{root}/weights")
     groups = dense_ids(weights, ["precinct", "hour"], "gid")
     vocab = dense_ids(weights, ["term"], "tid")
     data = weights.join(groups, ["precinct", "hour"]).join(vocab, "term").persist()

@@ -118,15 +118,26 @@ def terms(text: Column) -> Column:
 
 def group_term_stats(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     """Per group and term: ``tf`` (occurrences in the group's documents) and ``df`` (documents of the
-    group containing the term), plus ``docs`` = documents in the group.  Rows of ``docs`` are the
-    documents; each contributes its distinct terms with their counts, so no row id is needed."""
-    per_doc = docs.select(*keys, terms(F.col(text_col)).alias("t"))
-    n_docs = docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("docs"))
-    tf = (per_doc.select(*keys, F.explode("t").alias("term"))
-          .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf")))
-    df = (per_doc.select(*keys, F.explode(F.array_distinct("t")).alias("term"))
-          .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("df")))
-    return tf.join(df, [*keys, "term"], "inner").join(n_docs, keys, "inner")
+    group containing the term), plus ``docs`` = documents in the group.
+
+    One pass: each document emits an entry per term occurrence (tf), one per distinct term (df) and
+    one null-term entry (a document, even one without terms); a partially aggregated group-by on
+    (group, term) sums them, and the document count is spread over the group's terms by a window.
+    No row id is needed, so the result does not depend on how the documents are partitioned.
+    """
+    t = F.coalesce(terms(F.col(text_col)), F.array().cast("array<string>"))
+    entry = "struct<term:string,tf:int,df:int>"
+    entries = F.concat(
+        F.transform(t, lambda w: F.struct(w.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df"))),
+        F.transform(F.array_distinct(t), lambda w: F.struct(w.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))).cast(
+            f"array<{entry}>"))
+    sums = (docs.select(*keys, F.explode(entries).alias("e"))
+            .groupBy(*keys, F.col("e.term").alias("term"))
+            .agg(F.sum("e.tf").cast("bigint").alias("tf"), F.sum("e.df").cast("bigint").alias("df")))
+    n_docs = F.max(F.when(F.col("term").isNull(), F.col("df"))).over(Window.partitionBy(*keys))
+    return (sums.withColumn("docs", n_docs).filter(F.col("term").isNotNull())
+            .select(*keys, "term", "tf", "df", "docs"))
 
 
 def top_terms(stats: DataFrame, keys: list[str], max_df: int | None, max_features: int) -> DataFrame:

@@ -49,3 +49,31 @@ def test_sentiment_words_and_means(spark):
     assert got["nothing here"] == (0, None)
     assert got[""] == (0, None)
     assert got["fish &amp; chips"] == (1, 0.1)
+
+
+def test_group_term_stats_match_brute_force(spark):
+    from collections import Counter
+
+    from geotide.plans.text import group_term_stats, terms, top_terms
+    # Made-up messages: a hot group, repeated words, null and empty text, stop words only.
+    rows = ([(1, "a", "fire fire on main street"), (1, "a", "street closed"), (1, "a", None), (1, "a", ""),
+             (1, "b", "the and of"), (2, "a", "Fire at MAIN street main"), (2, "a", "fire fire on main street")]
+            + [(3, "h", f"word{i % 5} hot hot") for i in range(60)])
+    docs = spark.createDataFrame(rows, "g int, k string, text string")
+    got = {(r.g, r.k, r.term): (r.tf, r.df, r.docs)
+           for r in group_term_stats(docs, ["g", "k"], "text").collect()}
+    split = [(r.g, r.k, list(r.t or [])) for r in docs.select("g", "k", terms(F.col("text")).alias("t")).collect()]
+    want = {}
+    n_docs = Counter((g, k) for g, k, _ in split)
+    tf, df = Counter(), Counter()
+    for g, k, t in split:
+        tf.update((g, k, w) for w in t)
+        df.update((g, k, w) for w in set(t))
+    for key in tf:
+        want[key] = (tf[key], df[key], n_docs[key[:2]])
+    assert got == want
+    assert ("fire" in {w for _, _, w in want}) and not any(w == "the" for _, _, w in want)
+    top = top_terms(group_term_stats(docs, ["g", "k"], "text"), ["g", "k"], None, 2).collect()
+    for r in top:
+        ranked = sorted(((-v[0], key[2]) for key, v in want.items() if key[:2] == (r.g, r.k)))
+        assert (-r.tf, r.term) == ranked[r["rank"] - 1]
