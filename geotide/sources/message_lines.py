@@ -84,8 +84,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                            (outside_comma_count(F.col("_body")) + 1).cast("int").alias("field_count"),
                            split_fields(F.col("_body")).alias("_raw"))
     values = {name: unquote(F.get(F.col("_raw"), i)) for i, name in enumerate(MESSAGE_FIELDS)}
+    # The field values come out of a one-row generator: a filter on the reason (valid or rejected
+    # lines) then stays above the split instead of being pushed below it with the split inlined
+    # into every field reference, which would split each line once per reference.
     staged = staged.select("file_name", "line_no", "line", "_open", "field_count",
-                           *[v.alias(f"_{k}") for k, v in values.items()])
+                           F.inline(F.array(F.struct(*[v.alias(f"_{k}") for k, v in values.items()]))))
 
     def v(name: str) -> Column:
         return F.col(f"_{name}")
