@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import date_time_to_timestamp, hour_floor, parse_mdy
 from ..operators import regions, sentiment, volume
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 
 def _precinct_tiles(spark, data_dir):
@@ -17,7 +17,7 @@ def _precinct_tiles(spark, data_dir):
 
 def precinct_points(spark: SparkSession, data_dir: str, columns=("post_id", "epoch_s")) -> DataFrame:
     """(posts row, precinct) pairs with the message point strictly inside the precinct."""
-    posts = read_table(spark, data_dir, "posts").select(*columns, "lon", "lat")
+    posts = spread(read_table(spark, data_dir, "posts").select(*columns, "lon", "lat"))
     joined = regions.region_join(posts, _precinct_tiles(spark, data_dir), predicate="within")
     return joined.withColumnRenamed("region_id", "precinct")
 
@@ -73,7 +73,7 @@ SELECT c.cmplnt_num, r.precinct FROM c, precincts r WHERE {_ring_sql('c.lon', 'c
 def unmatched_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of posts, rows strictly inside at least one precinct, and the rest."""
     posts = read_table(spark, data_dir, "posts").select("lon", "lat")
-    matched = regions.region_join(posts, _precinct_tiles(spark, data_dir), predicate="within", how="left_semi")
+    matched = regions.region_join(spread(posts), _precinct_tiles(spark, data_dir), predicate="within", how="left_semi")
     total = posts.agg(F.count(F.lit(1))).scalar()
     return (matched.agg(F.count(F.lit(1)).alias("matched_rows"))
             .select(total.alias("total_rows"), "matched_rows",
@@ -129,7 +129,7 @@ GROUP BY t.tweet
 
 def polarity_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Histogram of per-row message polarity (null polarity left out) in ``bins`` bins."""
-    posts = read_table(spark, data_dir, "posts").select("tweet")
+    posts = spread(read_table(spark, data_dir, "posts").select("tweet"))
     scored = sentiment.text_sentiment(posts, "tweet", read_table(spark, data_dir, "lexicon"))
     return volume.histogram(scored.filter(F.col("polarity").isNotNull()), "polarity", bins, "messages")
 

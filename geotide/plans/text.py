@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import text as txt
 from ..functions.calendar import as_date, hour_floor
 from ..functions.grid import CITY_GRID, Grid, cell_index
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from .daily import DEFAULT_PREDICTION_DATE, filter_by_dates
 from .regions import precinct_points
 
@@ -23,7 +23,7 @@ TERM_PATTERN = r"(?U)\b\w\w+\b"
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every message text, links, mentions, hashtags, emoticons, times and numbers whole."""
-    posts = read_table(spark, data_dir, "posts").select("post_id", "epoch_s", "tweet")
+    posts = spread(read_table(spark, data_dir, "posts").select("post_id", "epoch_s", "tweet"))
     return posts.select("post_id", "epoch_s", "tweet", txt.tokenize(F.col("tweet")).alias("tokens"))
 
 
@@ -35,7 +35,7 @@ def history_messages(posts: DataFrame, prediction_date, days: int = HISTORY_DAYS
 
 def cell_token_rows(posts: DataFrame, prediction_date, grid: Grid = CITY_GRID) -> DataFrame:
     """Tokens of each history-window message with its grid cell (-1 included)."""
-    window = history_messages(posts.select("post_id", "epoch_s", "lat", "lon", "tweet"), prediction_date)
+    window = spread(history_messages(posts.select("post_id", "epoch_s", "lat", "lon", "tweet"), prediction_date))
     return window.select(cell_index(F.col("lat"), F.col("lon"), grid).alias("grid_square"), "epoch_s", "post_id",
                          txt.tokenize(F.col("tweet")).alias("tokens"))
 
@@ -63,7 +63,7 @@ def cell_term_counts(spark: SparkSession, data_dir: str, prediction_date=DEFAULT
 
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences (n) and containing rows (rows) of every hashtag, mention and link."""
-    posts = read_table(spark, data_dir, "posts").select("tweet")
+    posts = spread(read_table(spark, data_dir, "posts").select("tweet"))
     classes = [("hashtag", txt.HASHTAG_ENTITY), ("mention", txt.MENTION_ENTITY), ("link", txt.LINK_ENTITY)]
     def tagged(cls: str, pattern: str, distinct: bool) -> Column:
         found = txt.extract_all(F.col("tweet"), pattern)

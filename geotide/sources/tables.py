@@ -29,3 +29,16 @@ def write_and_read(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     """Write ``df`` and return a DataFrame over the written files, cutting the lineage there."""
     write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin over the cluster's cores when it has fewer partitions than cores.
+
+    For CPU-heavy per-row work (tokenizing, regular expressions, point-in-polygon tests) right
+    after a scan: a table stored as a few large row groups is otherwise processed by a few tasks
+    while the other cores wait.  A scan with at least one split per core, the normal case for a
+    large table, is returned as it is, so no shuffle is added there.  Round-robin keeps the split
+    even when many rows share a key.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
