@@ -46,6 +46,9 @@ def hashed_count_vectors(term_counts: DataFrame, doc_key: str, num_features: int
                .groupBy(doc_key, "bucket").agg(F.sum("n").cast("double").alias("n")))
     size = num_features
     if compact:
+        # Counted for the index and read again for the vectors: keep the (doc, bucket) sums, at
+        # most one row per document and occupied bucket, instead of tokenizing twice.
+        buckets = buckets.persist()
         occupied = buckets.select("bucket").distinct()
         # At most num_features rows: the ordering window and the broadcast are bounded by it.
         index = occupied.select("bucket", (F.row_number().over(Window.orderBy("bucket")) - 1).alias("dense"))
@@ -60,14 +63,27 @@ def hashed_count_vectors(term_counts: DataFrame, doc_key: str, num_features: int
     return docs.select(doc_key, _sparse(size)(F.col("pairs")).alias("features"))
 
 
+#: Documents per task of an LDA iteration.
+DOCS_PER_TASK = 1000
+
+
 def fit_lda(docs: DataFrame, k: int, seed: int, max_iter: int = 20, optimizer: str = "online",
-            learning_offset: float = 1024.0, subsampling_rate: float = 0.05):
+            learning_offset: float = 1024.0, subsampling_rate: float = 0.05,
+            docs_per_task: int = DOCS_PER_TASK):
     """Fit LDA on a ``features`` column; the documents are cached (the optimiser makes one pass
-    per iteration) and stay cached for the transform that usually follows."""
+    per iteration) and stay cached for the transform that usually follows.
+
+    Every task of an iteration fills and returns a dense topics x vocabulary matrix, so tasks
+    holding a handful of documents cost more than they save: the documents are spread over one
+    task per ``docs_per_task`` documents.  The task count depends on the documents only, not on
+    the cluster, so the sampled mini-batches (and the model) are the same on any cluster size.
+    """
+    docs = docs.persist()
+    tasks = max(1, -(-docs.count() // docs_per_task))
     lda = (LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, featuresCol="features",
                topicDistributionCol="topic_vector")
            .setLearningOffset(learning_offset).setSubsamplingRate(subsampling_rate))
-    return lda.fit(docs.persist())
+    return lda.fit(docs.coalesce(tasks))
 
 
 def topic_arrays(model, docs: DataFrame, k: int) -> DataFrame:
