@@ -8,7 +8,9 @@ November 2016.  Every fitted quantity (codes, means, forest) is learned on the t
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -191,13 +193,20 @@ def forest(max_depth: int | None = 3, min_leaf: int = 100) -> RandomForestClassi
                                   minInstancesPerNode=min_leaf, seed=SEED, featuresCol="features", labelCol="label")
 
 
-def held_out_predictions(data: DataFrame, estimator: RandomForestClassifier) -> tuple[DataFrame, list]:
-    """For each fold, fit on the other folds and score the fold: label, prediction, probability."""
+def held_out_predictions(data: DataFrame, estimator: RandomForestClassifier,
+                         parallelism: int = FOLDS) -> tuple[DataFrame, list]:
+    """For each fold, fit on the other folds and score the fold: label, prediction, probability.
+
+    The fold models are fitted concurrently from ``parallelism`` driver threads (as Spark's own
+    cross-validator does), so the small jobs of one tree level of each model share the cluster
+    instead of queueing behind each other.  Each fit is deterministic, so the order is irrelevant.
+    """
     train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    parts, models = [], []
-    for k in range(FOLDS):
-        model = estimator.fit(train.filter(F.col("fold") != k))
-        models.append(model)
+    fit = inheritable_thread_target(lambda k: estimator.copy().fit(train.filter(F.col("fold") != k)))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = list(pool.map(fit, range(FOLDS)))
+    parts = []
+    for k, model in enumerate(models):
         scored = model.transform(train.filter(F.col("fold") == k))
         parts.append(scored.select("precinct", "hour", "fold", F.col("label").cast("int").alias("label"),
                                    F.col("prediction").cast("int").alias("prediction"),
