@@ -176,3 +176,56 @@ def grouped_tfidf(spark: SparkSession, data_dir: str, max_df: int | None = 1, ma
     raw = top.withColumn("w", F.col("tf") * (F.log((1.0 + F.col("docs")) / (1.0 + F.col("df"))) + 1.0))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*keys)))
     return raw.select("precinct", "hour", "term", "tf", "df", "docs", (F.col("w") / norm).alias("weight"))
+
+
+# --------------------------------------------------------------------------- SQL statements
+
+def _bundled_stop_words() -> list[str] | None:
+    """Spark's English stop-word list read from the ML jar of the installed PySpark (no JVM needed);
+    None where the jar is not bundled."""
+    import glob
+    import os
+    import zipfile
+
+    import pyspark
+    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
+    if not jars:
+        return None
+    with zipfile.ZipFile(jars[0]) as jar:
+        return jar.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8").split()
+
+
+def _grouped_terms_sql(max_df: int = 1, max_features: int = 100) -> str | None:
+    from .regions import _ring_sql
+    stop = _bundled_stop_words()
+    if stop is None:
+        return None
+    stop_list = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in stop) + "]"
+    # Word characters of the Unicode-aware term pattern: letters, marks, decimal digits, connector
+    # punctuation, letter numbers, the two joiners and the circled letters.
+    word = r"[\p{L}\p{M}\p{Nd}\p{Pc}\p{Nl}\x{200c}\x{200d}\x{24b6}-\x{24e9}]"
+    return f"""
+WITH d AS (
+  SELECT CAST(r.precinct AS INTEGER) AS precinct, to_timestamp(floor(p.epoch_s / 3600) * 3600)::TIMESTAMP AS hour,
+         list_filter(coalesce(regexp_extract_all(lower(p.tweet), '{word}{{2,}}'), []),
+                     lambda w: NOT list_contains({stop_list}, w)) AS t
+  FROM posts p, precincts r WHERE {_ring_sql('p.lon', 'p.lat', 'r.ring', True)}),
+s AS (SELECT precinct, hour, term, count(*) AS tf FROM (SELECT precinct, hour, unnest(t) AS term FROM d) GROUP BY ALL),
+f AS (SELECT precinct, hour, term, count(*) AS df
+      FROM (SELECT precinct, hour, unnest(list_distinct(t)) AS term FROM d) GROUP BY ALL),
+n AS (SELECT precinct, hour, count(*) AS docs FROM d GROUP BY ALL),
+k AS (SELECT s.precinct, s.hour, s.term, s.tf, f.df, n.docs,
+             row_number() OVER (PARTITION BY s.precinct, s.hour ORDER BY s.tf DESC, s.term) AS rank
+      FROM s JOIN f USING (precinct, hour, term) JOIN n USING (precinct, hour) WHERE f.df <= {max_df})
+SELECT * FROM k WHERE rank <= {max_features}
+"""
+
+
+_TERMS_SQL = _grouped_terms_sql()
+if _TERMS_SQL is not None:
+    GROUPED_TF_SQL = f"SELECT precinct, hour, term, tf, rank FROM ({_TERMS_SQL})"
+    GROUPED_TFIDF_SQL = f"""
+WITH k AS ({_TERMS_SQL}),
+w AS (SELECT *, tf * (ln((1.0 + docs) / (1.0 + df)) + 1.0) AS w FROM k)
+SELECT precinct, hour, term, tf, df, docs, w / sqrt(sum(w * w) OVER (PARTITION BY precinct, hour)) AS weight FROM w
+"""

@@ -35,7 +35,7 @@ def test_matches_sql(spark, sf_small, con, module, name):
     "message_cells", "cell_day_counts", "duplicate_audit", "message_csv_ingest", "message_malformed_audit",
     "precinct_points_within", "message_sentiment", "complaint_ingest", "entity_counts", "hour_week_pivot",
     "hour_month_pivot", "cell_hour_message_counts", "zip_area_message_counts", "null_audit", "trailing_volume",
-    "incident_single_day", "next_hour_labels", "precinct_hour_stats")])
+    "incident_single_day", "next_hour_labels", "precinct_hour_stats", "grouped_tf", "grouped_tfidf")])
 def test_matches_sql_on_odd_rows(spark, data_root, module, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
