@@ -30,7 +30,8 @@ def _sparse(size: int):
 
 
 def hashed_count_vectors(term_counts: DataFrame, doc_key: str, num_features: int = NUM_FEATURES,
-                         all_docs: DataFrame | None = None, compact: bool = True) -> DataFrame:
+                         all_docs: DataFrame | None = None, compact: bool = True,
+                         cached: list | None = None) -> DataFrame:
     """``doc_key, features`` sparse term-count vectors from ``doc_key, term, n`` rows.
 
     With ``all_docs`` (one row per document key) documents without any term get an empty vector.
@@ -39,7 +40,8 @@ def hashed_count_vectors(term_counts: DataFrame, doc_key: str, num_features: int
     model's word matrix as wide as the real vocabulary instead of ``num_features``.
 
     The bucket of a term is Spark's Murmur3 ``hash`` modulo ``num_features`` (the hashing-TF rule);
-    the per-document list that becomes the vector is bounded by ``num_features`` entries.
+    the per-document list that becomes the vector is bounded by ``num_features`` entries.  DataFrames
+    persisted on the way are appended to ``cached`` so the caller can release them.
     """
     buckets = (term_counts
                .select(doc_key, F.pmod(F.hash("term"), F.lit(num_features)).alias("bucket"), "n")
@@ -53,6 +55,8 @@ def hashed_count_vectors(term_counts: DataFrame, doc_key: str, num_features: int
         # At most num_features rows: the ordering window and the broadcast are bounded by it.
         index = occupied.select("bucket", (F.row_number().over(Window.orderBy("bucket")) - 1).alias("dense"))
         index = index.persist()
+        if cached is not None:
+            cached.extend([buckets, index])
         size = max(1, index.count())
         buckets = (buckets.join(F.broadcast(index), "bucket", "inner")
                    .select(doc_key, F.col("dense").alias("bucket"), "n"))
@@ -69,7 +73,7 @@ DOCS_PER_TASK = 1000
 
 def fit_lda(docs: DataFrame, k: int, seed: int, max_iter: int = 20, optimizer: str = "online",
             learning_offset: float = 1024.0, subsampling_rate: float = 0.05,
-            docs_per_task: int = DOCS_PER_TASK):
+            docs_per_task: int = DOCS_PER_TASK, cached: list | None = None):
     """Fit LDA on a ``features`` column; the documents are cached (the optimiser makes one pass
     per iteration) and stay cached for the transform that usually follows.
 
@@ -79,6 +83,8 @@ def fit_lda(docs: DataFrame, k: int, seed: int, max_iter: int = 20, optimizer: s
     the cluster, so the sampled mini-batches (and the model) are the same on any cluster size.
     """
     docs = docs.persist()
+    if cached is not None:
+        cached.append(docs)
     tasks = max(1, -(-docs.count() // docs_per_task))
     lda = (LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, featuresCol="features",
                topicDistributionCol="topic_vector")

@@ -8,7 +8,9 @@ cell's topics against "had an incident"; the fitted model scores the prediction
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import as_date
 from ..functions.grid import CITY_GRID, Grid
 from ..operators import counts, topics
-from ..session import table_root
+from ..session import shared_dir, table_root
 from ..sources import complaints as complaint_src
 from ..sources import message_lines
 from ..sources.tables import read_table, write_and_read, write_table
@@ -28,18 +30,30 @@ from .volume import TRAILING_MINIMUM, valid_prediction_days
 TOPICS = 10
 LDA_SEED = 7
 WEEKDAY_SLOTS = 6
+#: Prediction dates of a backtest fitted at the same time.
+BACKTEST_PARALLELISM = 4
 
 
 def cell_topics_of(posts: DataFrame, prediction_date, grid: Grid = CITY_GRID, k: int = TOPICS,
                    seed: int = LDA_SEED) -> DataFrame:
-    """``grid_square, topic_distribution`` for every cell with messages in the history window."""
+    """``grid_square, topic_distribution`` for every cell with messages in the history window.
+
+    The result (at most one row per grid cell) is checkpointed to the shared checkpoint folder and
+    the caches used to build it are released, so a run over many prediction dates does not pile up
+    cached data.
+    """
     rows = cell_token_rows(posts, prediction_date, grid)
     term_counts = (rows.select("grid_square", F.explode("tokens").alias("term"))
                    .groupBy("grid_square", "term").agg(F.count(F.lit(1)).alias("n")))
     cells = rows.select("grid_square").distinct()
-    docs = topics.hashed_count_vectors(term_counts, "grid_square", all_docs=cells)
-    model = topics.fit_lda(docs, k, seed)
-    return topics.topic_arrays(model, docs, k).select("grid_square", "topic_distribution")
+    cached: list[DataFrame] = []
+    docs = topics.hashed_count_vectors(term_counts, "grid_square", all_docs=cells, cached=cached)
+    model = topics.fit_lda(docs, k, seed, cached=cached)
+    shared_dir(posts.sparkSession)
+    result = topics.topic_arrays(model, docs, k).select("grid_square", "topic_distribution").checkpoint(eager=True)
+    for df in cached:
+        df.unpersist()
+    return result
 
 
 def cell_topics(spark: SparkSession, data_dir: str, prediction_date=DEFAULT_PREDICTION_DATE) -> DataFrame:
@@ -105,7 +119,7 @@ def score_day(model, cell_topics_df: DataFrame, target: DataFrame, prediction_da
 
 def forecast_from(posts: DataFrame, incidents: DataFrame, prediction_date, grid: Grid = CITY_GRID):
     """(training matrix, forecast, model) for one prediction date."""
-    cell_top = cell_topics_of(posts, prediction_date, grid).persist()
+    cell_top = cell_topics_of(posts, prediction_date, grid)
     matrix = training_matrix(cell_top, counts.cell_day_counts_dense(incidents, prediction_date, grid))
     model = fit_daily_model(matrix)
     target = counts.prediction_day_counts(incidents, prediction_date, grid)
@@ -153,11 +167,15 @@ def daily_incident_job(spark: SparkSession, data_dir: str, prediction_date=DEFAU
 
 
 def daily_backtest(spark: SparkSession, data_dir: str, first=dt.date(2016, 1, 1), last=dt.date(2016, 12, 31),
-                   min_total: int = TRAILING_MINIMUM, out_dir: str | None = None) -> DataFrame:
+                   min_total: int = TRAILING_MINIMUM, out_dir: str | None = None,
+                   parallelism: int = BACKTEST_PARALLELISM) -> DataFrame:
     """Forecast every admitted day in ``[first, last]`` and keep it with what happened.
 
     Admitted days come from the volume gate.  Each day's forecast is written to its own
     ``prediction_date`` partition; a restarted run skips days whose partition already exists.
+    One day's pipeline (a 31-day window, a topic model over at most one document per grid cell
+    and a small logistic fit) uses few tasks, so ``parallelism`` days run at once from driver
+    threads and their jobs share the cluster.
     """
     root = out_dir or table_root(spark, "daily_backtest", data_dir)
     path = f"{root}/forecasts"
@@ -167,13 +185,16 @@ def daily_backtest(spark: SparkSession, data_dir: str, first=dt.date(2016, 1, 1)
     dates = [r["date"] for r in days.collect()]
     posts = read_table(spark, data_dir, "posts")
     incidents = complaint_src.single_day_incidents(read_table(spark, data_dir, "complaints")).persist()
-    for d in dates:
-        if _partition_written(spark, path, d):
-            continue
+    todo = [d for d in dates if not _partition_written(spark, path, d)]
+
+    def forecast_day(d) -> None:
         _, forecast, _ = forecast_from(posts, incidents, d)
         out = forecast.select(F.lit(d).alias("prediction_date"), "grid_square", "probability", "complaint_count",
                               "label")
         out.write.mode("overwrite").parquet(f"{path}/prediction_date={d.isoformat()}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(forecast_day), todo))
     schema = "prediction_date date, grid_square int, probability double, complaint_count double, label double"
     if not dates:
         return spark.createDataFrame([], schema)

@@ -202,7 +202,8 @@ def held_out_predictions(data: DataFrame, estimator: RandomForestClassifier,
     instead of queueing behind each other.  Each fit is deterministic, so the order is irrelevant.
     """
     train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    fit = inheritable_thread_target(lambda k: estimator.copy().fit(train.filter(F.col("fold") != k)))
+    fit = inheritable_thread_target(data.sparkSession)(
+        lambda k: estimator.copy().fit(train.filter(F.col("fold") != k)))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         models = list(pool.map(fit, range(FOLDS)))
     parts = []
