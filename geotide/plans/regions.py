@@ -89,9 +89,13 @@ SELECT (SELECT count(*) FROM posts) AS total_rows, matched AS matched_rows,
 
 
 def zip_area_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct messages per postal area (all areas, overlaps counted in each) and per 1000 residents."""
+    """Distinct messages per postal area (all areas, overlaps counted in each) and per 1000 residents.
+
+    Repeated rows are not removed before the polygon join: the per-area distinct count removes them
+    after it, partially aggregated, so the message table is never shuffled whole.
+    """
     posts = read_table(spark, data_dir, "posts").select("post_id", "lon", "lat")
-    msgs = posts.filter(F.col("post_id").isNotNull()).distinct()
+    msgs = spread(posts.filter(F.col("post_id").isNotNull()))
     areas = read_table(spark, data_dir, "zip_areas")
     hits = (regions.region_join(msgs, regions.regions_from_rings(areas, "zipcode"), predicate="within")
             .groupBy(F.col("region_id").alias("zipcode")).agg(F.count_distinct("post_id").alias("n")))
