@@ -181,14 +181,15 @@ def grouped_tfidf(spark: SparkSession, data_dir: str, max_df: int | None = 1, ma
 # --------------------------------------------------------------------------- SQL statements
 
 def _bundled_stop_words() -> list[str] | None:
-    """Spark's English stop-word list read from the ML jar of the installed PySpark (no JVM needed);
-    None where the jar is not bundled."""
+    """Spark's English stop-word list read from the ML jar of the installed PySpark or of
+    ``$SPARK_HOME`` (no JVM needed); None where neither has the jar."""
     import glob
     import os
     import zipfile
 
     import pyspark
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
+    homes = [os.path.dirname(pyspark.__file__), os.environ.get("SPARK_HOME", "")]
+    jars = [j for h in homes if h for j in sorted(glob.glob(os.path.join(h, "jars", "spark-mllib_*.jar")))]
     if not jars:
         return None
     with zipfile.ZipFile(jars[0]) as jar:
