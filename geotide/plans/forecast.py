@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import as_date
 from ..functions.grid import CITY_GRID, Grid
 from ..operators import counts, topics
-from ..session import shared_dir, table_root
+from ..session import table_root
 from ..sources import complaints as complaint_src
 from ..sources import message_lines
 from ..sources.tables import read_table, write_and_read, write_table
@@ -35,24 +35,26 @@ BACKTEST_PARALLELISM = 4
 
 
 def cell_topics_of(posts: DataFrame, prediction_date, grid: Grid = CITY_GRID, k: int = TOPICS,
-                   seed: int = LDA_SEED) -> DataFrame:
+                   seed: int = LDA_SEED, cached: list | None = None) -> DataFrame:
     """``grid_square, topic_distribution`` for every cell with messages in the history window.
 
-    The result (at most one row per grid cell) is checkpointed to the shared checkpoint folder and
-    the caches used to build it are released, so a run over many prediction dates does not pile up
-    cached data.
+    The result (at most one row per grid cell) is cached and counted, then the caches used to build
+    it are released, so a run over many prediction dates does not pile up cached data.  With
+    ``cached`` the result is appended to it for the caller to release.
     """
     rows = cell_token_rows(posts, prediction_date, grid)
     term_counts = (rows.select("grid_square", F.explode("tokens").alias("term"))
                    .groupBy("grid_square", "term").agg(F.count(F.lit(1)).alias("n")))
     cells = rows.select("grid_square").distinct()
-    cached: list[DataFrame] = []
-    docs = topics.hashed_count_vectors(term_counts, "grid_square", all_docs=cells, cached=cached)
-    model = topics.fit_lda(docs, k, seed, cached=cached)
-    shared_dir(posts.sparkSession)
-    result = topics.topic_arrays(model, docs, k).select("grid_square", "topic_distribution").checkpoint(eager=True)
-    for df in cached:
+    steps: list[DataFrame] = []
+    docs = topics.hashed_count_vectors(term_counts, "grid_square", all_docs=cells, cached=steps)
+    model = topics.fit_lda(docs, k, seed, cached=steps)
+    result = topics.topic_arrays(model, docs, k).select("grid_square", "topic_distribution").persist()
+    result.count()
+    for df in steps:
         df.unpersist()
+    if cached is not None:
+        cached.append(result)
     return result
 
 
@@ -117,9 +119,11 @@ def score_day(model, cell_topics_df: DataFrame, target: DataFrame, prediction_da
                          F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"), "complaint_count", "label")
 
 
-def forecast_from(posts: DataFrame, incidents: DataFrame, prediction_date, grid: Grid = CITY_GRID):
-    """(training matrix, forecast, model) for one prediction date."""
-    cell_top = cell_topics_of(posts, prediction_date, grid)
+def forecast_from(posts: DataFrame, incidents: DataFrame, prediction_date, grid: Grid = CITY_GRID,
+                  cached: list | None = None):
+    """(training matrix, forecast, model) for one prediction date; the cached cell topics are
+    appended to ``cached`` when given."""
+    cell_top = cell_topics_of(posts, prediction_date, grid, cached=cached)
     matrix = training_matrix(cell_top, counts.cell_day_counts_dense(incidents, prediction_date, grid))
     model = fit_daily_model(matrix)
     target = counts.prediction_day_counts(incidents, prediction_date, grid)
@@ -188,10 +192,13 @@ def daily_backtest(spark: SparkSession, data_dir: str, first=dt.date(2016, 1, 1)
     todo = [d for d in dates if not _partition_written(spark, path, d)]
 
     def forecast_day(d) -> None:
-        _, forecast, _ = forecast_from(posts, incidents, d)
+        cached: list[DataFrame] = []
+        _, forecast, _ = forecast_from(posts, incidents, d, cached=cached)
         out = forecast.select(F.lit(d).alias("prediction_date"), "grid_square", "probability", "complaint_count",
                               "label")
         out.write.mode("overwrite").parquet(f"{path}/prediction_date={d.isoformat()}")
+        for df in cached:
+            df.unpersist()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(inheritable_thread_target(spark)(forecast_day), todo))
