@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from geotide.llm.components import connected_components
 from geotide.llm.shingles import largest_difference, shingle_hashes, similarity_keys
 from geotide.llm.storage import slices, stored
+from geotide.llm.texts import bytes_of, text_slices
 
 #: Bits of the filter that tells which documents' shingles are needed again: at most 2 MB, whatever the input.
 FILTER_BITS = 1 << 24
@@ -44,9 +45,9 @@ def _describe(width: int, percent: int):
     bands = pa.list_(pa.struct([("band", pa.int32()), ("need", pa.int32()), ("keys", pa.list_(pa.int64()))]))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in text_slices(batches):
             sizes, nodes, keys = [], [], []
-            for text in batch.column("text").to_pylist():
+            for text in bytes_of(batch.column("text")):
                 hashes = shingle_hashes(text, width)
                 sizes.append(len(hashes))
                 nodes.append(_set_id(hashes) if len(hashes) else None)
@@ -94,10 +95,10 @@ def _sets_of(docs: DataFrame, described: DataFrame, nodes: DataFrame, width: int
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(packed_bits.value).astype(bool)
-        for batch in slices(batches):
+        for batch in text_slices(batches):
             at = np.asarray(batch.column("row_hash")) % FILTER_BITS
             batch = batch.filter(pa.array(wanted[at]))
-            sets = [shingle_hashes(t, width) for t in batch.column("text").to_pylist()]
+            sets = [shingle_hashes(t, width) for t in bytes_of(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_hash"), pa.array([_signed(s) for s in sets], pa.list_(pa.int64()))], ["row_hash", "shingles"])
     found = docs.select("row_hash", "text").mapInArrow(again, "row_hash long, shingles array<long>")
@@ -156,15 +157,8 @@ def _beside_hub(stars: DataFrame) -> DataFrame:
             .withColumn("more", F.lit(False)))
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs(doc_id, text)``.
-
-    Documents are linked when ``100 * |intersection| >= percent * |union|`` of their distinct
-    ``width``-word shingles; ``component_id`` is the smallest doc_id reachable by links.  Copies of one set
-    are one node.  A text without words (or null) has no shingles and is alone.  Rows without a doc_id
-    take part like any other; their component may be named by none.  Repeated rows stay repeated.
-    """
-    docs = docs.select("doc_id", "text").withColumn("row_hash", F.xxhash64("doc_id", "text"))
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, row_hash, n_shingles, root) of every row of ``docs(doc_id, text, row_hash)``; alone without a root."""
     described = stored(docs.mapInArrow(_describe(width, percent), "doc_id long, row_hash long, n_shingles long, node long, "
                                        "bands array<struct<band:int,need:int,keys:array<long>>>"), "described")
     stars = stored(_stars(_shared_keys(described)), "stars")
@@ -173,9 +167,34 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     compared = _compare(stars, sets, percent, differences=True)
     beside = _compare(_beside_hub(compared), sets, percent, differences=False)
     links = compared.filter("linked").select("a", "b").union(beside.filter("linked").select("a", "b"))
-    rooted = (described.select("doc_id", "n_shingles", "node").join(connected_components(links), "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
-    rooted = stored(rooted, "rooted")
-    names = rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("name"))
-    return rooted.join(names, "root", "left").select(
+    return stored(described.select("doc_id", "row_hash", "n_shingles", "node").join(connected_components(links), "node", "left")
+                  .select("doc_id", "row_hash", "n_shingles", F.coalesce("root", "node").alias("root")), "grouped")
+
+
+def _with_row_hash(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs(doc_id, text)``.
+
+    Documents are linked when ``100 * |intersection| >= percent * |union|`` of their distinct
+    ``width``-word shingles; ``component_id`` is the smallest doc_id reachable by links.  Copies of one set
+    are one node.  A text without words (or null) has no shingles and is alone.  Rows without a doc_id
+    take part like any other; their component may be named by none.  Repeated rows stay repeated.
+    """
+    grouped = _grouped(_with_row_hash(docs.select("doc_id", "text")), width, percent)
+    names = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("name"))
+    return grouped.join(names, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("name")).alias("component_id"))
+
+
+def drop_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs(doc_id, text, ...)`` with one row of each group of ``similar_documents``, the one of lowest doc_id.
+
+    Texts without words stay, but of rows equal in id and text one is enough."""
+    docs = _with_row_hash(docs)
+    grouped = _grouped(docs.select("doc_id", "text", "row_hash"), width, percent)
+    kept = grouped.groupBy(F.coalesce("root", "row_hash"), F.col("root").isNull()).agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash"))["row_hash"].alias("row_hash"))
+    return docs.join(kept.select("row_hash").distinct(), "row_hash", "left_semi").dropDuplicates(["row_hash"]).drop("row_hash")

@@ -2,48 +2,29 @@
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from functools import lru_cache
 from itertools import combinations
 from math import comb
 
 import numpy as np
-import pandas as pd
 
-#: A word is a run of characters other than the ASCII white-space characters.
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+from geotide.llm.texts import LOWER, mix, span_hashes, window_hashes, word_spans
 
 #: Spare segments per needed one, as a divisor.  More of them tell chance agreements apart earlier.
 SPARE_SHARE = 4
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX_A = np.uint64(0xBF58476D1CE4E5B9)
-_MIX_B = np.uint64(0x94D049BB133111EB)
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Bijective scrambling of 64-bit values (the splitmix64 finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * _MIX_A
-    x = (x ^ (x >> np.uint64(27))) * _MIX_B
-    return x ^ (x >> np.uint64(31))
-
-
-def shingle_hashes(text: str | None, width: int) -> np.ndarray:
+def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """Sorted distinct hashes of the ``width``-word shingles of ``text``, A-Z lower-cased.
 
     A text with fewer words is one shingle; a text without words has none."""
-    words = WORD.findall(text.translate(ASCII_LOWER)) if text else []
-    if not words:
-        return np.empty(0, np.uint64)
-    hashed = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+    data = LOWER[np.frombuffer(text, np.uint8)]
+    words = span_hashes(data.tobytes(), *word_spans(data))
     width = min(width, len(words))
-    with np.errstate(over="ignore"):
-        total = np.full(len(words) - width + 1, np.uint64(width))
-        for i in range(width):
-            total = mix(total * _GOLDEN + hashed[i:len(words) - width + 1 + i])
-    return np.unique(total)
+    return np.unique(mix(window_hashes(words, width) + np.uint64(width))) if width else np.empty(0, np.uint64)
 
 
 def largest_difference(smaller: int, larger: int, percent: int) -> int:
