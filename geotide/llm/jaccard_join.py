@@ -105,40 +105,43 @@ def _sets_of(docs: DataFrame, described: DataFrame, nodes: DataFrame, width: int
     return stored(found.join(chosen, "row_hash").dropDuplicates(["node"]).select("node", "shingles"), "sets")
 
 
-def _first_differences(node: np.ndarray, hub: np.ndarray, linked: bool, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """(number of differences from the hub, those to be found by, those to search with).
+def _first_differences(node: np.ndarray, hub: np.ndarray, linked: bool, percent: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """(number of elements added to the hub, of those missing, differences to be found by, those to search with).
 
     Let D be the differences of a set from the hub and h the most that two linked sets can differ in.
     Linked sets share at least (|D1| + |D2| - h) / 2 differences, hence also one of the first
     |D| + 1 minus that many in any common order.  Additions to the hub come first, being rarest."""
-    different = np.concatenate([np.setdiff1d(node, hub, assume_unique=True), np.setdiff1d(hub, node, assume_unique=True)])
+    added, missing = (np.setdiff1d(*pair, assume_unique=True) for pair in ((node, hub), (hub, node)))
+    different = np.concatenate([added, missing])
     n, size = len(different), len(node)
     most = largest_difference(size, size * 100 // percent, percent)
     unlinked_partner = largest_difference(-(-size * percent // 100), len(hub), percent) + 1
     found_by = n - max(1, -(-(n + max(n, unlinked_partner if linked else 0) - most) // 2)) + 1
     other = max(n - most, unlinked_partner if linked else 0, 0)
     search = n - max(1, -(-(n + other - most) // 2)) + 1
-    return n, different[:max(found_by, 0)], different[:max(search, 0)]
+    return len(added), len(missing), different[:max(found_by, 0)], different[:max(search, 0)]
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int, differences: bool) -> DataFrame:
     """Pairs with ``linked``; with ``differences`` also those from ``b``, for pairs with ``more``."""
-    fields = "a long, b long, linked boolean" + ", more boolean, n int, found_by array<long>, search array<long>" * differences
+    fields = "a long, b long, linked boolean" + ", more boolean, size int, added int, missing int, found_by array<long>, search array<long>" * differences
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            linked, n, found_by, search = [], [], [], []
+            linked, counts, found_by, search = [], [], [], []
             more = batch.column("more").to_pylist()
             for x, y, m in zip(batch.column("x"), batch.column("y"), more):
                 x, y = np.asarray(x.values).view(np.uint64), np.asarray(y.values).view(np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
                 if differences:
-                    d = _first_differences(x, y, linked[-1], percent) if m else (0, x[:0], x[:0])
-                    n.append(d[0]), found_by.append(_signed(d[1])), search.append(_signed(d[2]))
+                    d = _first_differences(x, y, linked[-1], percent) if m else (0, 0, x[:0], x[:0])
+                    counts.append((len(x), *d[:2]))
+                    found_by.append(_signed(d[2]))
+                    search.append(_signed(d[3]))
             columns = [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())]
             if differences:
-                columns += [batch.column("more"), pa.array(n, pa.int32()), pa.array(found_by, pa.list_(pa.int64())),
+                columns += [batch.column("more"), *(pa.array(c, pa.int32()) for c in zip(*counts)), pa.array(found_by, pa.list_(pa.int64())),
                             pa.array(search, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in fields.split(", ")])
     with_sets = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
@@ -146,13 +149,18 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int, differences: bool)
     return stored(with_sets.select("a", "b", "more", "x", "y").mapInArrow(compare, fields), "compared")
 
 
-def _beside_hub(stars: DataFrame) -> DataFrame:
-    """Pairs of members of one hub, not both linked to it, whose first differences from it meet."""
+def _beside_hub(stars: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one hub, not both linked to it, whose first differences from it meet.
+
+    Two members differ at least by as much as their numbers of added and of missing elements do; pairs for
+    which that is too much already are left out."""
     open_hubs = stars.filter("more").groupBy("b").agg(F.min("linked").alias("all"), F.count(F.lit(1)).alias("n")).filter("not all and n > 1")
     members = stars.filter("more").join(open_hubs.select("b"), "b")
-    found = members.select("b", F.explode("found_by").alias("e"), F.col("a").alias("a1"), F.col("n").alias("n1"), F.col("linked").alias("l1"))
-    search = members.select("b", F.explode("search").alias("e"), F.col("a").alias("a2"), F.col("n").alias("n2"), F.col("linked").alias("l2"))
-    return (found.join(search, ["b", "e"]).filter("n1 <= n2 and a1 != a2 and not (l1 and l2)")
+    found, search = (members.select("b", F.explode(by).alias("e"), *(F.col(c).alias(f"{c}{i}") for c in ("a", "size", "added", "missing", "linked")))
+                     for i, by in ((1, "found_by"), (2, "search")))
+    near = F.expr(f"(abs(added1 - added2) + abs(missing1 - missing2)) * {100 + percent} <= (size1 + size2) * {100 - percent}")
+    return (found.join(search, ["b", "e"])
+            .filter("added1 + missing1 <= added2 + missing2 and a1 != a2 and not (linked1 and linked2)").filter(near)
             .select(F.least("a1", "a2").alias("a"), F.greatest("a1", "a2").alias("b")).distinct()
             .withColumn("more", F.lit(False)))
 
@@ -165,7 +173,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     nodes = stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()
     sets = _sets_of(docs, described, nodes, width)
     compared = _compare(stars, sets, percent, differences=True)
-    beside = _compare(_beside_hub(compared), sets, percent, differences=False)
+    beside = _compare(_beside_hub(compared, percent), sets, percent, differences=False)
     links = compared.filter("linked").select("a", "b").union(beside.filter("linked").select("a", "b"))
     return stored(described.select("doc_id", "row_hash", "n_shingles", "node").join(connected_components(links), "node", "left")
                   .select("doc_id", "row_hash", "n_shingles", F.coalesce("root", "node").alias("root")), "grouped")
