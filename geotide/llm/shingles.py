@@ -49,7 +49,7 @@ def allocation(first: int, last: int, percent: int) -> tuple[int, int, int]:
     Sets that differ in at most ``h`` elements agree on all but ``h`` segments.  A key over several
     segments is more selective but there are more keys, so the cheapest choice is taken whose keys
     hold at least five elements.  Where none is cheap, every segment is a key of its own and
-    ``spare`` further segments are added: linked sets then share more than ``spare`` keys.
+    ``spare`` further segments are added: linked sets then agree on more than ``spare`` segments.
     Zero segments stand for one-deletion neighbourhoods of the whole set.
     """
     h = largest_difference(last, last, percent)
@@ -59,13 +59,16 @@ def allocation(first: int, last: int, percent: int) -> tuple[int, int, int]:
     if choices and min(choices)[0] <= 64:
         m = min(choices)[1]
         return m, m - h, 0
-    spare = (h + 1) // SPARE_SHARE + 1
+    spare = (largest_difference(first, first, percent) + 1) // SPARE_SHARE + 1
     return h + 1 + spare, 1, spare
 
 
-def _segment_keys(hashes: np.ndarray, band: int, first: int, last: int, percent: int) -> tuple[int, np.ndarray]:
-    """(keys that a linked set shares at least, keys) of one set under the scheme of ``band``."""
-    segments, together, spare = allocation(first, last, percent)
+def _segment_keys(hashes: np.ndarray, band: int, bounds: tuple[int, int], most: int, percent: int) -> tuple[int, np.ndarray]:
+    """(keys that a linked set shares at least, keys) of one set under the scheme of ``band``.
+
+    No linked set differs from this one in more than ``most`` elements, so its first ``most + 1`` segments and
+    the spare ones are enough."""
+    segments, together, spare = allocation(*bounds, percent)
     with np.errstate(over="ignore"):
         scrambled = mix(hashes + _GOLDEN * np.uint64(band + 1))
         if segments == 0:
@@ -78,9 +81,10 @@ def _segment_keys(hashes: np.ndarray, band: int, first: int, last: int, percent:
         if together > 1:
             chosen = np.array(list(combinations(range(segments), together)))
             return 1, np.unique(mix(labels[chosen].sum(axis=1)))
-    # An empty segment says little; it counts as a key only in sets that have more of them than spare ones.
-    filled = sums != 0
-    return spare + 1, labels if segments - filled.sum() > spare else labels[filled]
+    labels, filled = labels[:most + 1 + spare], sums[:most + 1 + spare] != 0
+    # Agreeing on an empty segment says little.  Only a set with more of them than spare ones needs them as keys.
+    empty = len(filled) - int(filled.sum())
+    return (1, labels) if empty > spare else (spare + 1 - empty, labels[filled])
 
 
 def similarity_keys(hashes: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
@@ -88,10 +92,12 @@ def similarity_keys(hashes: np.ndarray, percent: int) -> list[tuple[int, int, np
     partner can lie there, the next one.  Two sets at or above the similarity share at least that many
     keys in the band of the larger one."""
     size = len(hashes)
-    starts = size_bands(percent, 1 << 40)
+    starts, largest = size_bands(percent, 1 << 40), size * 100 // percent
     band = bisect_right(starts, size) - 1
     out = []
     for b in (band, band + 1):
-        if b == band or size * 100 // percent >= starts[b]:
-            out.append((b, *_segment_keys(hashes, b, starts[b], starts[b + 1] - 1, percent)))
+        if b == band or largest >= starts[b]:
+            bounds = starts[b], starts[b + 1] - 1
+            most = largest_difference(size, min(largest, bounds[1]), percent)
+            out.append((b, *_segment_keys(hashes, b, bounds, most, percent)))
     return out
