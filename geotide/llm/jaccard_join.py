@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from geotide.llm.components import connected_components
 from geotide.llm.shingles import largest_difference, shingle_hashes, similarity_keys
-from geotide.llm.storage import slices, stored
+from geotide.llm.storage import discard, slices, stored
 from geotide.llm.texts import bytes_of, text_slices
 
+#: Hubs with fewer members are spared the search for what is usual among them.
+MANY_MEMBERS = 16
 #: Bits of the filter that tells which documents' shingles are needed again: at most 2 MB, whatever the input.
 FILTER_BITS = 1 << 24
 _BUCKET_BITS = 32768  # of one value of bitmap_construct_agg
@@ -65,9 +67,11 @@ def _shared_keys(described: DataFrame) -> DataFrame:
     rows = described.select("node", F.explode("bands").alias("s")).select(
         "node", "s.band", "s.need", F.explode("s.keys").alias("key"))
     common = rows.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi").select("key")
-    met = stored(rows.join(common, "key").distinct(), "keys")
+    met = stored(rows.join(common, "key").distinct(), "met")
     enough = met.groupBy("node", "band", "need").count().filter("count >= need").select("node", "band")
-    return stored(met.join(enough, ["node", "band"]).select("key", "node").distinct(), "keys")
+    keys = stored(met.join(enough, ["node", "band"]).select("key", "node").distinct(), "keys")
+    discard(met)
+    return keys
 
 
 def _stars(keys: DataFrame) -> DataFrame:
@@ -105,12 +109,12 @@ def _sets_of(docs: DataFrame, described: DataFrame, nodes: DataFrame, width: int
     return stored(found.join(chosen, "row_hash").dropDuplicates(["node"]).select("node", "shingles"), "sets")
 
 
-def _first_differences(node: np.ndarray, hub: np.ndarray, linked: bool, percent: int) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """(number of elements added to the hub, of those missing, differences to be found by, those to search with).
+def _differences(node: np.ndarray, hub: np.ndarray, linked: bool, percent: int) -> tuple[int, int, int, int, np.ndarray]:
+    """(number of elements added to the hub, of those missing, how many to be found by, to search with, all of them).
 
     Let D be the differences of a set from the hub and h the most that two linked sets can differ in.
     Linked sets share at least (|D1| + |D2| - h) / 2 differences, hence also one of the first
-    |D| + 1 minus that many in any common order.  Additions to the hub come first, being rarest."""
+    |D| + 1 minus that many in any common order."""
     added, missing = (np.setdiff1d(*pair, assume_unique=True) for pair in ((node, hub), (hub, node)))
     different = np.concatenate([added, missing])
     n, size = len(different), len(node)
@@ -119,30 +123,29 @@ def _first_differences(node: np.ndarray, hub: np.ndarray, linked: bool, percent:
     found_by = n - max(1, -(-(n + max(n, unlinked_partner if linked else 0) - most) // 2)) + 1
     other = max(n - most, unlinked_partner if linked else 0, 0)
     search = n - max(1, -(-(n + other - most) // 2)) + 1
-    return len(added), len(missing), different[:max(found_by, 0)], different[:max(search, 0)]
+    return len(added), len(missing), max(found_by, 0), max(search, 0), different
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int, differences: bool) -> DataFrame:
     """Pairs with ``linked``; with ``differences`` also those from ``b``, for pairs with ``more``."""
-    fields = "a long, b long, linked boolean" + ", more boolean, size int, added int, missing int, found_by array<long>, search array<long>" * differences
+    fields = "a long, b long, linked boolean" + ", more boolean, size int, added int, missing int, found_by int, search int, different array<long>" * differences
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            linked, counts, found_by, search = [], [], [], []
+            linked, counts, different = [], [], []
             more = batch.column("more").to_pylist()
             for x, y, m in zip(batch.column("x"), batch.column("y"), more):
                 x, y = np.asarray(x.values).view(np.uint64), np.asarray(y.values).view(np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
                 if differences:
-                    d = _first_differences(x, y, linked[-1], percent) if m else (0, 0, x[:0], x[:0])
-                    counts.append((len(x), *d[:2]))
-                    found_by.append(_signed(d[2]))
-                    search.append(_signed(d[3]))
+                    *numbers, d = _differences(x, y, linked[-1], percent) if m else (0, 0, 0, 0, x[:0])
+                    counts.append((len(x), *numbers))
+                    different.append(_signed(d))
             columns = [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())]
             if differences:
-                columns += [batch.column("more"), *(pa.array(c, pa.int32()) for c in zip(*counts)), pa.array(found_by, pa.list_(pa.int64())),
-                            pa.array(search, pa.list_(pa.int64()))]
+                columns += [batch.column("more"), *(pa.array(c, pa.int32()) for c in zip(*counts)),
+                            pa.array(different, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in fields.split(", ")])
     with_sets = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
@@ -153,10 +156,20 @@ def _beside_hub(stars: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of one hub, not both linked to it, whose first differences from it meet.
 
     Two members differ at least by as much as their numbers of added and of missing elements do; pairs for
-    which that is too much already are left out."""
+    which that is too much already are left out.  Differences that a quarter of a hub's members have, mostly
+    the hub's own peculiarities, come last in the order, so that members don't meet for them alone.  There are
+    at most four times as many of these as a member has differences on average."""
     open_hubs = stars.filter("more").groupBy("b").agg(F.min("linked").alias("all"), F.count(F.lit(1)).alias("n")).filter("not all and n > 1")
-    members = stars.filter("more").join(open_hubs.select("b"), "b")
-    found, search = (members.select("b", F.explode(by).alias("e"), *(F.col(c).alias(f"{c}{i}") for c in ("a", "size", "added", "missing", "linked")))
+    members = stars.filter("more").join(open_hubs.select("b", "n"), "b")
+    usual = (members.filter(F.col("n") >= MANY_MEMBERS).select("b", "n", F.explode("different").alias("e")).groupBy("b", "n", "e").agg(F.count(F.lit(1)).alias("times"))
+             .filter("4 * times >= n").groupBy("b").agg(F.collect_list("e").alias("usual")))
+    ordered = F.concat(F.array_except("different", "usual"), F.array_sort(F.array_intersect("different", "usual")))
+    members = members.join(usual, "b", "left").withColumn(
+        "different", F.when(F.col("usual").isNull(), F.col("different")).otherwise(ordered))
+    members = stored(members.withColumns({by: F.slice("different", F.lit(1), F.col(by)) for by in ("found_by", "search")})
+                     .drop("different", "usual"), "members")
+    found, search = (members.select("b", F.explode(by).alias("e"),
+                                    *(F.col(c).alias(f"{c}{i}") for c in ("a", "size", "added", "missing", "linked")))
                      for i, by in ((1, "found_by"), (2, "search")))
     near = F.expr(f"(abs(added1 - added2) + abs(missing1 - missing2)) * {100 + percent} <= (size1 + size2) * {100 - percent}")
     return (found.join(search, ["b", "e"])
@@ -169,14 +182,19 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, row_hash, n_shingles, root) of every row of ``docs(doc_id, text, row_hash)``; alone without a root."""
     described = stored(docs.mapInArrow(_describe(width, percent), "doc_id long, row_hash long, n_shingles long, node long, "
                                        "bands array<struct<band:int,need:int,keys:array<long>>>"), "described")
-    stars = stored(_stars(_shared_keys(described)), "stars")
+    keys = _shared_keys(described)
+    stars = stored(_stars(keys), "stars")
+    with_keys, described = described, stored(described.drop("bands"), "nodes")
+    discard(with_keys, keys)
     nodes = stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()
     sets = _sets_of(docs, described, nodes, width)
     compared = _compare(stars, sets, percent, differences=True)
     beside = _compare(_beside_hub(compared, percent), sets, percent, differences=False)
     links = compared.filter("linked").select("a", "b").union(beside.filter("linked").select("a", "b"))
-    return stored(described.select("doc_id", "row_hash", "n_shingles", "node").join(connected_components(links), "node", "left")
-                  .select("doc_id", "row_hash", "n_shingles", F.coalesce("root", "node").alias("root")), "grouped")
+    grouped = stored(described.join(connected_components(links), "node", "left")
+                     .select("doc_id", "row_hash", "n_shingles", F.coalesce("root", "node").alias("root")), "grouped")
+    discard(described, stars, sets, compared, beside)
+    return grouped
 
 
 def _with_row_hash(docs: DataFrame) -> DataFrame:

@@ -15,16 +15,24 @@ from geotide.llm.texts import LOWER, mix, span_hashes, window_hashes, word_spans
 SPARE_SHARE = 4
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a shingle's hash that do not come from its least word.
+_REST = np.uint64(44)
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """Sorted distinct hashes of the ``width``-word shingles of ``text``, A-Z lower-cased.
 
-    A text with fewer words is one shingle; a text without words has none."""
+    A text with fewer words is one shingle; a text without words has none.  The first bits come from the least
+    word hash of a shingle: shingles around one changed word sort together, so few of the first elements of
+    a sorted difference tell of few changes."""
     data = LOWER[np.frombuffer(text, np.uint8)]
     words = span_hashes(data.tobytes(), *word_spans(data))
     width = min(width, len(words))
-    return np.unique(mix(window_hashes(words, width) + np.uint64(width))) if width else np.empty(0, np.uint64)
+    if not width:
+        return np.empty(0, np.uint64)
+    shingles = mix(window_hashes(words, width) + np.uint64(width))
+    least = np.minimum.reduce([words[i:i + len(shingles)] for i in range(width)])
+    return np.unique(least >> _REST << _REST | shingles >> np.uint64(64) - _REST)
 
 
 def largest_difference(smaller: int, larger: int, percent: int) -> int:
