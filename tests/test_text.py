@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from geotide.functions.text import normalize_text_value, tokenize
+from geotide.functions.text import normalize_text_value, split_edge_punct, tokenize, tokenize_raw
 from geotide.operators.sentiment import text_sentiment
 
 
@@ -9,22 +9,36 @@ def _tokens(spark, texts, **kw):
     return [r.k for r in df.select(tokenize(F.col("t"), **kw).alias("k")).collect()]
 
 
-def test_transit_alert_sample(spark):
-    text = (":( :( :( Incident on #VariousLocalExpressBuses SB from 5th Avenue:106th Street to 5th Avenue: "
-            "57th Street http://t.co/KrLOmkAqcE")
-    assert _tokens(spark, [text])[0] == [
-        ":(", ":(", ":(", "Incident", "on", "#VariousLocalExpressBuses", "SB", "from", "5th", "Avenue", ":",
-        "106th", "Street", "to", "5th", "Avenue", ":", "57th", "Street", "http://t.co/KrLOmkAqcE"]
-
-
-def test_protected_classes_and_odd_text(spark):
-    got = _tokens(spark, ["1 2 3", "costs $3.50 at 5:30pm (really) <3 @bob_1 U.S.A.", "", None,
-                          "tab\there　wide  space", "o.O ^_^ a--b ->"])
-    assert got[0] == ["1", "2", "3"]
-    assert got[1] == ["costs", "$3.50", "at", "5:30", "pm", "(", "really", ")", "<3", "@bob_1", "U.S.A."]
-    assert got[2] == [] and got[3] == []
-    assert got[4] == ["tab", "here", "wide", "space"]
-    assert got[5] == ["o.O", "^_^", "a", "--", "b", "->"]
+def test_each_class_of_token(spark):
+    # Made-up messages, one for each class.
+    cases = {
+        "Delay on #BlueLine at 9th Ave: http://example.org/a?b=1.": [
+            "Delay", "on", "#BlueLine", "at", "9th", "Ave", ":", "http://example.org/a?b=1", "."],
+        "see shop.example.com/x, or write to ann.b@example.org": [
+            "see", "shop.example.com/x", ",", "or", "write", "to", "ann.b@example.org"],
+        "see you later.we left": ["see", "you", "later", ".", "we", "left"],
+        "@kim_1 paid $3.50 (or 1,200) by 5:30pm, 20% off": [
+            "@kim_1", "paid", "$3.50", "(", "or", "1,200", ")", "by", "5:30", "pm", ",", "20%", "off"],
+        "the U.S. won't wait... :-) <3 -> o_O &amp; so on!!": [
+            "the", "U.S.", "won't", "wait", "...", ":-)", "<3", "->", "o_O", "&amp;", "so", "on", "!!"],
+        "tab\there\u3000wide  space": ["tab", "here", "wide", "space"],
+        "caf\u00e9 \U0001f44d\U0001f3fd ok": ["caf\u00e9", "\U0001f44d\U0001f3fd", "ok"],
+        "": [],
+    }
+    assert dict(zip(cases, _tokens(spark, list(cases)))) == cases
+    assert _tokens(spark, [None]) == [[]]
+
+
+def test_long_texts_and_html(spark):
+    text = "a-b " * 20_000 + "x" * 50_000 + "." * 50_000
+    assert len(_tokens(spark, [text])[0]) == 20_002
+    df = spark.createDataFrame([("fish &amp;amp; chips &lt;3",)], "t string")
+    assert df.select(tokenize_raw(F.col("t"))).first()[0] == ["fish", "&", "chips", "<3"]
+
+
+def test_edge_punctuation(spark):
+    df = spark.createDataFrame([('"Hello, (big) world!"',)], "t string")
+    assert df.select(split_edge_punct(F.col("t"))).first()[0] == '" Hello , ( big ) world !"'
 
 
 def test_contractions_optional(spark):
