@@ -72,15 +72,15 @@ DOCS_PER_TASK = 1000
 
 
 def fit_lda(docs: DataFrame, k: int, seed: int, max_iter: int = 20, optimizer: str = "online",
-            learning_offset: float = 1024.0, subsampling_rate: float = 0.05,
+            learning_offset: float = 1024.0, key: str = "grid_square",
             docs_per_task: int = DOCS_PER_TASK, cached: list | None = None):
     """Fit LDA on a ``features`` column; the documents are cached (the optimiser makes one pass
     per iteration) and stay cached for the transform that usually follows.
 
     Every task of an iteration fills and returns a dense topics x vocabulary matrix, so tasks
     holding a handful of documents cost more than they save: the documents are spread over one
-    task per ``docs_per_task`` documents.  The task count depends on the documents only, not on
-    the cluster, so the sampled mini-batches (and the model) are the same on any cluster size.
+    task per ``docs_per_task`` documents.  Every iteration takes all documents.  How they are dealt and
+    ordered depends on ``key`` and their number only, so the model is the same on any cluster size.
     """
     docs = docs.persist()
     if cached is not None:
@@ -88,8 +88,8 @@ def fit_lda(docs: DataFrame, k: int, seed: int, max_iter: int = 20, optimizer: s
     tasks = max(1, -(-docs.count() // docs_per_task))
     lda = (LDA(k=k, seed=seed, maxIter=max_iter, optimizer=optimizer, featuresCol="features",
                topicDistributionCol="topic_vector")
-           .setLearningOffset(learning_offset).setSubsamplingRate(subsampling_rate))
-    return lda.fit(docs.coalesce(tasks))
+           .setLearningOffset(learning_offset).setSubsamplingRate(1.0))
+    return lda.fit(docs.repartition(tasks, key).sortWithinPartitions(key))
 
 
 def topic_arrays(model, docs: DataFrame, k: int) -> DataFrame:

@@ -134,23 +134,32 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- topics
 
-def message_topics(rows: DataFrame, k: int = REGION_TOPICS, seed: int = 0) -> DataFrame:
-    """One LDA over all precinct messages (online, 5 passes, learning offset 50, seed 0); adds
-    ``topic_distribution`` per message row (uniform for messages without terms)."""
-    docs = rows.withColumn("terms", terms(F.col("tweet")))
-    tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 18).transform(docs).persist()
-    lda = LDA(k=k, seed=seed, optimizer="online", maxIter=5, learningOffset=50.0, featuresCol="features",
+#: Messages per task of a topic fit; the number of tasks follows from the messages, not from the cluster.
+MESSAGES_PER_TASK = 50_000
+
+
+def message_topics(rows: DataFrame, messages: DataFrame, k: int = REGION_TOPICS, seed: int = 0) -> DataFrame:
+    """``rows(tweet, ...)`` with ``topic_distribution`` (uniform for messages without terms).
+
+    One LDA is fitted on all ``messages(tweet)``: online, 5 passes over all of them, learning offset 50."""
+    counted = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 18)
+    with_terms = lambda df: counted.transform(df.withColumn("terms", terms(F.coalesce("tweet", F.lit("")))))
+    tasks = -(-messages.count() // MESSAGES_PER_TASK) or 1
+    dealt = messages.select("tweet").repartition(tasks, "tweet").sortWithinPartitions("tweet")
+    fitted_on = with_terms(dealt).select("features").persist()
+    lda = LDA(k=k, seed=seed, optimizer="online", maxIter=5, learningOffset=50.0, subsamplingRate=1.0, featuresCol="features",
               topicDistributionCol="topic_vector")
-    model = lda.fit(tf)
-    scored = model.transform(tf).withColumn("topic_distribution", vector_to_array("topic_vector"))
+    model = lda.fit(fitted_on)
+    fitted_on.unpersist()
+    scored = model.transform(with_terms(rows)).withColumn("topic_distribution", vector_to_array("topic_vector"))
     uniform = F.array_repeat(F.lit(1.0 / k), k)
     has_terms = F.size("terms") > 0
     return scored.withColumn("topic_distribution", F.when(has_terms, F.col("topic_distribution")).otherwise(uniform))
 
 
-def region_topics_of(rows: DataFrame) -> DataFrame:
-    """Mean topic mixture of each (precinct, hour), repeats included."""
-    scored = message_topics(rows)
+def region_topics_of(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Mean topic mixture of each (precinct, hour), repeats included, under a model of all ``messages``."""
+    scored = message_topics(rows, messages)
     keyed = scored.select(F.col("precinct").cast("int").alias("precinct"),
                           F.timestamp_seconds(F.floor(F.col("epoch_s") / 3600) * 3600).alias("hour"),
                           *[F.col("topic_distribution")[i].alias(f"t{i}") for i in range(REGION_TOPICS)])
@@ -160,7 +169,7 @@ def region_topics_of(rows: DataFrame) -> DataFrame:
 def region_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-topic mixture per precinct and hour from one LDA over all messages."""
     rows = precinct_points(spark, data_dir, columns=("post_id", "epoch_s", "tweet"))
-    return region_topics_of(rows)
+    return region_topics_of(rows, read_table(spark, data_dir, "posts"))
 
 
 # --------------------------------------------------------------------------- forest
@@ -176,7 +185,7 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, stats, labels = _hourly_inputs(spark, data_dir)
     frame = feature_frame_of(stats, labels)
     frame = apply_means(apply_codes(frame, fit_codes(frame)))
-    topics_df = region_topics_of(rows.select("post_id", "epoch_s", "tweet", "precinct"))
+    topics_df = region_topics_of(rows.select("post_id", "epoch_s", "tweet", "precinct"), read_table(spark, data_dir, "posts"))
     frame = frame.join(topics_df, ["precinct", "hour"], "left")
     train = evaluate.stratified_folds(frame.filter(F.col("split") == "train"), "label", ["precinct", "hour"], FOLDS,
                                       SEED)
@@ -337,6 +346,8 @@ def _written(spark: SparkSession, path: str) -> bool:
 def nonnegative_factors(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:
     """Five non-negative factors of the precinct-hour tf-idf weights (alternating least squares).
 
+    Weights count as how sure a preference is, so that absent terms, the zeros, are fitted as well.
+
     Rows are precinct-hours and columns terms, numbered densely by a distributed two-level rank.
     Output: one row per precinct-hour with its ``factors`` (array of ``rank`` non-negative doubles).
     """
@@ -350,7 +361,7 @@ def nonnegative_factors(spark: SparkSession, data_dir: str, rank: int = 5) -> Da
     vocab = dense_ids(weights, ["term"], "tid")
     data = weights.join(groups, ["precinct", "hour"]).join(vocab, "term").persist()
     als = ALS(rank=rank, nonnegative=True, userCol="gid", itemCol="tid", ratingCol="weight", seed=0, maxIter=10,
-              regParam=0.01, implicitPrefs=False, coldStartStrategy="drop")
+              regParam=0.01, implicitPrefs=True, coldStartStrategy="drop")
     model = als.fit(data)
     return model.userFactors.join(groups, model.userFactors["id"] == groups["gid"]).select(
         "precinct", "hour", F.col("features").alias("factors"))

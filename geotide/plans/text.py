@@ -112,8 +112,8 @@ def english_stop_words() -> list[str]:
 def terms(text: Column) -> Column:
     """Lower-cased runs of two or more word characters, English stop words removed."""
     found = F.regexp_extract_all(F.lower(text), F.lit("(" + TERM_PATTERN + ")"), 1)
-    stop = F.array(*[F.lit(w) for w in english_stop_words()])
-    return F.filter(found, lambda w: ~F.array_contains(stop, w))
+    stop = english_stop_words()
+    return F.filter(found, lambda w: ~w.isin(stop))
 
 
 def group_term_stats(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:
@@ -154,18 +154,17 @@ def _precinct_hour_docs(spark, data_dir) -> DataFrame:
                        hour_floor(F.col("epoch_s")).alias("hour"), "tweet")
 
 
-def grouped_tf(spark: SparkSession, data_dir: str, max_df: int | None = 1, max_features: int = 100) -> DataFrame:
+def grouped_tf(spark: SparkSession, data_dir: str, max_df: int | None = None, max_features: int = 100) -> DataFrame:
     """Per precinct and hour, counts of its most frequent non-stop-word terms.
 
-    Documents are the messages of the precinct-hour; terms in more than ``max_df`` of them are
-    dropped (as the original vectoriser's ``max_df=1`` did), then the ``max_features`` most frequent
-    remain.  Output: ``precinct, hour, term, tf, rank``.
+    Documents are the messages of the precinct-hour.  With ``max_df``, terms in more than so many of them are
+    dropped first; the ``max_features`` most frequent remain.  Output: ``precinct, hour, term, tf, rank``.
     """
     stats = group_term_stats(_precinct_hour_docs(spark, data_dir), ["precinct", "hour"], "tweet")
     return top_terms(stats, ["precinct", "hour"], max_df, max_features).select("precinct", "hour", "term", "tf", "rank")
 
 
-def grouped_tfidf(spark: SparkSession, data_dir: str, max_df: int | None = 1, max_features: int = 100) -> DataFrame:
+def grouped_tfidf(spark: SparkSession, data_dir: str, max_df: int | None = None, max_features: int = 100) -> DataFrame:
     """Per precinct and hour, smoothed tf-idf weights of its top terms, L2-normalised per group.
 
     ``idf = ln((1 + docs) / (1 + df)) + 1`` with docs the messages of the precinct-hour.
@@ -178,6 +177,12 @@ def grouped_tfidf(spark: SparkSession, data_dir: str, max_df: int | None = 1, ma
     return raw.select("precinct", "hour", "term", "tf", "df", "docs", (F.col("w") / norm).alias("weight"))
 
 
+def raw_text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every distinct message text as exported, its HTML references decoded first."""
+    texts = read_table(spark, data_dir, "posts").select("tweet").filter(F.col("tweet").isNotNull()).distinct()
+    return texts.select("tweet", txt.tokenize_raw(F.col("tweet")).alias("tokens"))
+
+
 # --------------------------------------------------------------------------- SQL statements
 
 def _bundled_stop_words() -> list[str] | None:
@@ -196,7 +201,7 @@ def _bundled_stop_words() -> list[str] | None:
         return jar.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8").split()
 
 
-def _grouped_terms_sql(max_df: int = 1, max_features: int = 100) -> str | None:
+def _grouped_terms_sql(max_features: int = 100) -> str | None:
     from .regions import _ring_sql
     stop = _bundled_stop_words()
     if stop is None:
@@ -217,7 +222,7 @@ f AS (SELECT precinct, hour, term, count(*) AS df
 n AS (SELECT precinct, hour, count(*) AS docs FROM d GROUP BY ALL),
 k AS (SELECT s.precinct, s.hour, s.term, s.tf, f.df, n.docs,
              row_number() OVER (PARTITION BY s.precinct, s.hour ORDER BY s.tf DESC, s.term) AS rank
-      FROM s JOIN f USING (precinct, hour, term) JOIN n USING (precinct, hour) WHERE f.df <= {max_df})
+      FROM s JOIN f USING (precinct, hour, term) JOIN n USING (precinct, hour))
 SELECT * FROM k WHERE rank <= {max_features}
 """
 

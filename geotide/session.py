@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         root = configured
+    elif not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     else:
         root = tempfile.mkdtemp(prefix="geotide-")
         spark.conf.set("spark.checkpoint.dir", root)
