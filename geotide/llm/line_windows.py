@@ -1,7 +1,9 @@
-"""Removal of passages of three or more lines that stand elsewhere too, with DataFrame functions only.
+"""Removal of passages that stand elsewhere too, with DataFrame functions only.
 
-Every three consecutive lines form a window, and windows overlap, so a longer passage is found whole and a
-short common line alone is left in peace.  The first occurrence of a window stays; the lines covered by
+Texts are read as units: sentences, each within its line, and at most sixteen words of one.  Every three
+consecutive units form a window, and windows overlap, so a longer passage is found whole, also within a
+single long line, and a short common line alone is left in peace.  A text of one or two units is a window
+by itself, which only equal texts share.  The first occurrence of a window stays; the units covered by
 later ones go.
 """
 
@@ -13,53 +15,67 @@ from pyspark.sql import functions as F
 from geotide.llm.storage import stored
 
 WINDOW = 3
+_WORD = r"[^\s。！？]*+[。！？]*+"
+_SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]?"""
+#: A unit (group 1) with the blanks before it; the last one of a text also has those behind it.
+UNIT = rf"\s*+(?=\S)((?:{_WORD}(?<!{_SENTENCE_END})[^\S\n]++(?=\S)){{0,15}}+{_WORD})(?:\s++\z)?"
 
 
-def _solid_lines(text: str) -> Column:
-    """(at, hash) of every line that is not blank."""
-    lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"), F.btrim(line, F.lit(" \t\r")).alias("line")))
-    return F.transform(F.filter(lines, lambda line: line["line"] != ""), lambda line: line.dropFields("line"))
+def _units(group: int) -> Column:
+    return F.regexp_extract_all("text", F.lit(UNIT), F.lit(group))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, start, stop): lines of later occurrences of windows in ``docs(doc_id, text, text_hash)``."""
-    lines = docs.select("doc_id", "text_hash", _solid_lines("text").alias("lines"))
-    following = [F.slice("lines", i + 1, F.greatest(F.size("lines") - i, F.lit(0))) for i in (1, 2)]
-    pairs = F.zip_with("lines", following[0], lambda a, b: F.struct(a["at"].alias("start"), a["hash"].alias("a"), b["hash"].alias("b")))
-    windows = F.zip_with(pairs, following[1], lambda ab, c: F.struct(
-        ab["start"].alias("start"), c["at"].alias("stop"), F.xxhash64(ab["a"], ab["b"], c["hash"]).alias("window"),
-        ab["b"].alias("middle")))
-    windows = lines.filter(F.size("lines") >= WINDOW).select(
-        "doc_id", "text_hash", F.inline(windows)).filter("stop is not null")
-    place = F.struct("doc_id", "text_hash", "start", "stop")
-    firsts = stored(windows.groupBy("window", "middle").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .filter(~F.col("first").eqNullSafe(F.col("last"))).select("window", "middle", "first"), "windows")
+def repeated_units(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, start, stop): units of later occurrences of windows in ``docs(doc_id, text, text_hash)``."""
+    units = docs.select("doc_id", "text_hash", F.transform(_units(1), lambda unit: F.xxhash64(unit)).alias("a"))
+    following = [F.slice("a", i + 1, F.greatest(F.size("a"), F.lit(0))).alias(name) for i, name in ((1, "b"), (2, "c"))]
+    triples = units.select("doc_id", "text_hash", "a", *following).select(
+        "doc_id", "text_hash", F.posexplode(F.arrays_zip("a", "b", "c")).alias("start", "of"))
+    end = F.lit(0).cast("long")
+    middle = F.coalesce("of.b", end)
+    windows = triples.filter("of.c is not null or start = 0").select(
+        "doc_id", "text_hash", "start", F.xxhash64("of.a", middle, F.coalesce("of.c", end)).alias("window"), middle.alias("middle"))
+    place = F.struct("doc_id", "text_hash", "start")
+    firsts = stored(windows.groupBy("window", "middle").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
+                    .filter("places > 1").drop("places"), "windows")
     later = windows.join(firsts, ["window", "middle"]).filter(~place.eqNullSafe(F.col("first")))
     own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    start = F.when(own, F.greatest("start", F.col("first.stop") + 1)).otherwise(F.col("start"))
-    return later.select("doc_id", "text_hash", start.alias("start"), "stop").filter("start <= stop")
+    start = F.when(own, F.greatest("start", F.col("first.start") + WINDOW)).otherwise(F.col("start"))
+    return later.select("doc_id", "text_hash", start.alias("start"), (F.col("start") + WINDOW - 1).alias("stop")).filter("start <= stop")
+
+
+def _without_covered() -> Column:
+    """``text`` from its ``_units`` at the places ``_left``; what stood on different lines stays on different lines."""
+    def piece(at: Column, i: Column) -> Column:
+        unit, before = F.get("_units", at), F.when(i > 0, F.get("_left", i - 1)).otherwise(-1)
+        gone = F.slice("_units", before + 2, at - before - 1)
+        broken = F.exists(gone, lambda u: F.contains(u, F.lit("\n"))) & ~F.regexp_like(unit, F.lit(r"\A\s*\n"))
+        return (F.when(at == before + 1, unit)
+                .when(i == 0, F.regexp_replace(unit, r"\A(?:[^\S\n]*\n|\s+)", ""))
+                .when(broken, F.regexp_replace(unit, r"\A\s*", "\n"))
+                .otherwise(unit))
+    return F.array_join(F.transform("_left", piece), "")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` with shortened texts, ``n_lines`` before and ``n_removed_lines``.
 
-    Lines are compared without surrounding blanks.  Documents are taken in order of ``doc_id``, a null one
+    Units are compared without surrounding blanks.  Documents are taken in order of ``doc_id``, a null one
     first, then by a hash of their text.  Rows equal in both are one document delivered again: they all come
-    out alike.  A null text stays null and has no lines; a text may end up empty.  Columns named like the
-    two counts are replaced."""
+    out alike.  A null text stays null and has no lines; a text may end up empty.  A line that keeps some of
+    its sentences is not counted as removed.  Columns named like the two counts are replaced."""
     docs = docs.drop("n_lines", "n_removed_lines", "text_hash").withColumn("text_hash", F.xxhash64("text"))
-    removed = repeated_ranges(docs.select("doc_id", "text", "text_hash")).groupBy("doc_id", "text_hash").agg(
+    removed = repeated_units(docs.select("doc_id", "text", "text_hash")).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "stop")).alias("ranges"))
     covered = F.flatten(F.transform("ranges", lambda r: F.sequence(r["start"], r["stop"])))
     removed = removed.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"),
                              F.array_distinct(covered).alias("_covered"))
-    split = docs.withColumn("_lines", F.split("text", "\n", -1)).drop("text")
-    joined = split.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left")
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
-    kept = F.when(F.col("_covered").isNull(), F.col("_lines")).otherwise(
-        F.transform(left, lambda i: F.element_at("_lines", i + 1)))
-    others = [F.array_join(kept, "\n").alias("text") if c == "text" else F.col(c)
-              for c in docs.columns if c != "text_hash"]
-    return joined.select(*others, F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
-                         F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("n_removed_lines"))
+    joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left")
+    split = joined.withColumn("_units", F.when(F.col("_covered").isNotNull(), _units(0)))
+    left = split.withColumn("_left", F.array_except(F.sequence(F.lit(0), F.size("_units") - 1), F.col("_covered")))
+    short = left.withColumn("_short", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(_without_covered()))
+    lines = lambda text: F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
+    n_left = F.when(F.col("_covered").isNotNull() & (F.col("_short") == ""), 0).otherwise(lines(F.col("_short")))
+    others = [F.col("_short").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "text_hash"]
+    return short.select(*others, lines(F.col("text")).cast("long").alias("n_lines"),
+                        (lines(F.col("text")) - n_left).cast("long").alias("n_removed_lines"))

@@ -28,7 +28,7 @@ def text_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that stand in an earlier place."""
+    """Every document without the passages of three or more sentences that stand in an earlier place."""
     return line_windows.drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -48,21 +48,43 @@ def similar_groups(texts, width, percent):
     return [groups[find(i)] for i in range(len(texts))], [len(s) for s in sets]
 
 
+def units(text):
+    """[blanks before, words] of every sentence of a line, or of sixteen words of it at most."""
+    out, words = [], 16
+    for blanks, word in re.findall(r"(\s*)([^\s。！？]+[。！？]*|[。！？]+)", text, re.ASCII):
+        if words == 16 or "\n" in blanks or re.search(r"""[.!?…。！？]["'”’»)\]]?$""", out[-1][1]):
+            out.append([blanks, word])
+            words = 1
+        else:
+            out[-1][1] += blanks + word
+            words += 1
+    return out
+
+
 def without_repeated_passages(rows):
-    """Texts of (doc_id, text) rows, in order of their ids, without windows of three lines seen before.
+    """Texts of (doc_id, text) rows, in order of their ids, without windows of three units seen before.
 
-    Windows run over lines that are not blank; a later occurrence that overlaps the first one within its
-    text loses only what lies behind the first."""
+    A text of fewer units is one window.  A later occurrence that overlaps the first one within its text
+    loses only what lies behind the first."""
     seen, out = {}, {}
     for doc, text in sorted(rows):
-        lines = text.split("\n")
-        solid = [(i, line.strip(" \t\r")) for i, line in enumerate(lines) if line.strip(" \t\r")]
+        parts = units(text)
         gone = set()
-        for (i, a), (_, b), (k, c) in zip(solid, solid[1:], solid[2:]):
-            first = seen.setdefault((a, b, c), (doc, i, k))
-            if first != (doc, i, k):
-                gone.update(range(max(i, first[2] + 1) if first[0] == doc else i, k + 1))
-        out[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        for i in range(max(len(parts) - 2, min(len(parts), 1))):
+            first = seen.setdefault(tuple(p[1] for p in parts[i:i + 3]) + (len(parts) < 3,), (doc, i))
+            if first != (doc, i):
+                gone.update(range(max(i, first[1] + 3) if first[0] == doc else i, min(i + 3, len(parts))))
+        kept, broken, cut = "", False, False
+        for i, (blanks, words) in enumerate(parts):
+            if i in gone:
+                broken, cut = broken or "\n" in blanks, True
+                continue
+            if cut and not kept:
+                blanks = blanks.split("\n", 1)[1] if "\n" in blanks else ""
+            elif cut and broken and "\n" not in blanks:
+                blanks = "\n"
+            kept, broken, cut = kept + blanks + words, False, False
+        out[doc] = kept + text[len(text.rstrip(" \t\n\r\f\v")):] if parts and len(parts) - 1 not in gone else kept if gone else text
     return out
 
 

@@ -34,6 +34,21 @@ def test_repeated_passages(docs):
     assert got[1] == "another end"
 
 
+def test_repeated_passages_within_long_lines_and_short_texts(spark):
+    passage = "The mill stood by the river. It had two wheels! Nobody knew who built it."
+    unbroken = " ".join(f"part{i}" for i in range(51))
+    texts = [f"Own first words. {passage} Own last words.", f"Other start.\n{passage} Other end.\n\nMore.", f"Before. {passage}\nBehind.",
+             "Only one line", "Only one line", "Two lines\nin all", "Two lines\nin all\n", "Two lines", unbroken, f"New.\n{unbroken}\nOld.",
+             "一つ目の文。二つ目の文。三つ目の文。", "別の文。一つ目の文。二つ目の文。三つ目の文。", f"{passage} Tail.\n  \n  End. "]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in line_windows.drop_repeated_passages(df).collect()}
+    got = {i: r.text for i, r in rows.items()}
+    assert got == plain.without_repeated_passages(list(enumerate(texts)))
+    assert got == dict(enumerate([texts[0], "Other start.\nOther end.\n\nMore.", "Before.\nBehind.", "Only one line", "", "Two lines\nin all", "",
+                                  "Two lines", unbroken, "New.\nOld.", texts[10], "別の文。", "Tail.\n  \n  End. "]))
+    assert [(rows[i].n_lines, rows[i].n_removed_lines) for i in (0, 1, 4, 9)] == [(1, 0), (4, 0), (1, 1), (3, 1)]
+
+
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
 def test_similar_documents(docs, width, percent):
     groups, sizes = plain.similar_groups(TEXTS, width, percent)
