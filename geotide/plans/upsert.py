@@ -6,6 +6,7 @@ The pick is a ``max`` over a struct of the ordering fields and the row, an aggre
 map-side, so a key delivered very many times is reduced before the shuffle.  Because the pick is
 associative and commutative, any split of the input into batches, in any order, gives the same
 final table.  Each merge writes a new table version and the newest complete version is current.
+Merged batches are recorded by a fingerprint of their rows, so a rerun merges whatever is new or changed.
 """
 
 from __future__ import annotations
@@ -21,19 +22,30 @@ POST_COLUMNS = ("post_id", "epoch_s", "postal_code", "lon", "lat", "tweet", "use
                 "rtwts", "fvrts", "collected_at")
 
 
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version folders by number, half-written ones included."""
+    base, fs = _folder(spark, root)
+    paths = [status.getPath() for status in fs.listStatus(base)] if fs.exists(base) else []
+    return {int(p.getName()[2:]): p.toString() for p in paths if p.getName().startswith("v=")}
+
+
 def _version_paths(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return []
-    done = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append((int(name[2:]), status.getPath().toString()))
-    return [p for _, p in sorted(done)]
+    """Complete versions, oldest first."""
+    def complete(path: str) -> bool:
+        marker, fs = _folder(spark, f"{path}/_SUCCESS")
+        return fs.exists(marker)
+    return [path for _, path in sorted(_versions(spark, root).items()) if complete(path)]
+
+
+def _write_version(df: DataFrame, root: str) -> None:
+    number = max(_versions(df.sparkSession, root), default=0) + 1
+    df.write.parquet(f"{root}/v={number}")
 
 
 def current_version(spark: SparkSession, root: str) -> DataFrame | None:
@@ -65,29 +77,45 @@ def merge_incidents(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return _pick_latest(rows, "cmplnt_num", [F.col("cmplnt_num")], batch.columns)
 
 
+def _fingerprint(batch: DataFrame) -> str:
+    """Row count and sums of two row hashes: equal for the same rows in any order."""
+    values = [*[F.col(c) for c in batch.columns], *[F.col(c).isNull() for c in batch.columns]]
+    sums = [F.sum(F.xxhash64(F.lit(salt), *values).cast("decimal(20,0)")) for salt in (0, 1)]
+    return "_".join(str(v or 0) for v in batch.agg(F.count(F.lit(1)), *sums).first())
+
+
 def apply_batches(spark: SparkSession, root: str, batches: list[DataFrame], merge) -> DataFrame:
-    """Merge each batch into the newest complete version and write the result as the next one.
-
-    A restarted run continues from the newest complete version; a half-written version has no
-    ``_SUCCESS`` marker and is ignored (and replaced by the rerun)."""
-    done = len(_version_paths(spark, root))
-    for number, batch in enumerate(batches, start=1):
-        if number <= done:
-            continue
-        merged = merge(current_version(spark, root), batch)
-        merged.write.mode("overwrite").parquet(f"{root}/v={number}")
+    """Merge each batch that was not merged before into the newest complete version, written as the next one.
+
+    A batch is recorded once its version is complete.  A run stopped in between merges it again, which
+    changes nothing; a half-written version has no ``_SUCCESS`` marker and is ignored."""
+    for batch in batches:
+        merged, fs = _folder(spark, f"{root}/merged/{_fingerprint(batch)}")
+        if not fs.exists(merged):
+            _write_version(merge(current_version(spark, root), batch), root)
+            fs.mkdirs(merged)
     return current_version(spark, root)
 
 
-def _batch_edges(df: DataFrame, col: str, batches: int) -> list:
-    """Boundaries splitting ``df`` into ``batches`` ranges of ``col`` (approximate quantiles)."""
+def _batch_edges(df: DataFrame, col: str, batches: int, root: str) -> list:
+    """Boundaries splitting ``df`` into ``batches`` ranges of ``col`` (approximate quantiles).
+
+    They are stored under ``root`` and used again, so that rows merged earlier stay in the same batches."""
+    spark = df.sparkSession
+    stored = current_version(spark, f"{root}/edges")
+    if stored is not None:
+        return [r.edge for r in stored.orderBy("edge").collect()]
     probs = [i / batches for i in range(1, batches)]
-    return df.select(F.col(col).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001)
+    edges = df.select(F.col(col).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001)
+    if edges:
+        _write_version(spark.createDataFrame([(e,) for e in edges], "edge double"), f"{root}/edges")
+    return edges
 
 
-def _range_batches(df: DataFrame, col: str, batches: int) -> list[DataFrame]:
-    edges = _batch_edges(df, col, batches)
-    v = F.col(col).cast("double")
+def _range_batches(df: DataFrame, col: str, batches: int, root: str) -> list[DataFrame]:
+    """``df`` in ranges of ``col``; rows without a value are in the first."""
+    edges = _batch_edges(df, col, batches, root)
+    v = F.coalesce(F.col(col).cast("double"), F.lit(float("-inf")))
     out, lo = [], None
     for hi in edges + [None]:
         cond = F.lit(True)
@@ -102,10 +130,10 @@ def _range_batches(df: DataFrame, col: str, batches: int) -> list[DataFrame]:
 
 def posts_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 6, out_dir: str | None = None) -> DataFrame:
     """Current row per message after merging posts in ``batches`` collection-time batches."""
-    root = out_dir or table_root(spark, "posts_latest_upsert", data_dir)
+    root = f"{out_dir or table_root(spark, 'posts_latest_upsert', data_dir)}/posts_{batches}"
     posts = read_table(spark, data_dir, "posts")
-    parts = _range_batches(posts.withColumn("_t", F.unix_micros("collected_at")), "_t", batches)
-    result = apply_batches(spark, f"{root}/posts_{batches}", [p.drop("_t") for p in parts], merge_latest_posts)
+    parts = _range_batches(posts.withColumn("_t", F.unix_micros("collected_at")), "_t", batches, root)
+    result = apply_batches(spark, root, [p.drop("_t") for p in parts], merge_latest_posts)
     return result.select(*POST_COLUMNS)
 
 
@@ -116,8 +144,9 @@ def incidents_upsert(spark: SparkSession, data_dir: str, batches: int = 4, out_d
     typed = complaint_src.type_complaints(complaints.select(
         "cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm", "cmplnt_to_dt", "cmplnt_to_tm", "rpt_dt", "ofns_desc",
         "law_cat_cd", "addr_pct_cd", "latitude", "longitude"))
-    parts = _range_batches(typed, "cmplnt_num", batches)
-    result = apply_batches(spark, f"{root}/incidents_{batches}", parts, merge_incidents)
+    table = f"{root}/incidents_{batches}"
+    parts = _range_batches(typed, "cmplnt_num", batches, table)
+    result = apply_batches(spark, table, parts, merge_incidents)
     complaint_src.quarantined(result).write.mode("overwrite").parquet(f"{root}/quarantine_{batches}")
     return result.select(*complaint_src.INCIDENT_COLUMNS)
 
