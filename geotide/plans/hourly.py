@@ -8,6 +8,7 @@ November 2016.  Every fitted quantity (codes, means, forest) is learned on the t
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import evaluate, regions as region_ops
 from ..operators.keys import dense_ids
 from ..session import shared_dir, table_root
-from ..sources.tables import read_table, write_and_read, write_table
+from ..sources.tables import hadoop_path, read_table, write_and_read, write_table
 from .regions import next_hour_labels_of, precinct_hour_stats_of, precinct_points
 from .text import terms
 
@@ -305,17 +306,20 @@ def hourly_test_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_incident_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole hourly job.  Writes the frame, the cross-validation report (accuracy, importances,
-    confusion matrices, ROC areas) and the test forecasts; a rerun replaces them, and a restarted
-    run reuses the model input table if it was already written."""
+    confusion matrices, ROC areas) and the test forecasts; a rerun replaces them.  A run that was
+    stopped part way reuses its model input table when started again over the same input files."""
     root = out_dir or table_root(spark, "hourly_incident_job", data_dir)
-    inputs = f"{root}/model_rows"
-    if not _written(spark, inputs):
+    runs, finished = f"{root}/model_rows/{_files_tag(spark, data_dir)}", 0
+    while _exists(spark, f"{runs}/finished-{finished}"):
+        finished += 1
+    inputs = f"{runs}/run-{finished}"
+    if not _exists(spark, f"{inputs}/_SUCCESS"):
         rows = model_rows(spark, data_dir).drop("features")
-        write_table(rows, inputs, partition_by=["split"])
+        _replace_splits(rows, inputs)
     data = spark.read.parquet(inputs)
     data = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(data)
     data = data.persist()
-    write_table(data.drop("features"), f"{root}/frame", partition_by=["split"])
+    _replace_splits(data.drop("features"), f"{root}/frame")
     preds, _ = held_out_predictions(data, forest())
     preds = write_and_read(preds, f"{root}/held_out")
     write_table(cv_accuracy(preds), f"{root}/cv_accuracy")
@@ -333,14 +337,35 @@ def hourly_incident_job(spark: SparkSession, data_dir: str, out_dir: str | None
     forecast = model.transform(data.filter(F.col("split") == "test")).select(
         "precinct", "hour", F.col("label").cast("int"), p1.alias("probability"),
         F.when(p1 > 0.5, 1).otherwise(0).alias("prediction"))
-    return write_and_read(forecast, f"{root}/test_forecast")
+    result = write_and_read(forecast, f"{root}/test_forecast")
+    marker, fs = hadoop_path(spark, f"{runs}/finished-{finished}")
+    fs.mkdirs(marker)
+    return result
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(conf).exists(marker)
+def _replace_splits(df: DataFrame, path: str) -> None:
+    """Write ``df`` by split in place of the whole table, also of a split that it has no rows of.
+
+    Unlike an overwrite of single partitions this leaves a ``_SUCCESS`` marker, which tells a restarted
+    run that the table is complete."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    found, fs = hadoop_path(spark, path)
+    return fs.exists(found)
+
+
+def _files_tag(spark: SparkSession, data_dir: str) -> str:
+    """Hash of the names, sizes and times of the input files."""
+    found = []
+    for name in ("posts", "precincts", "lexicon", "complaints"):
+        table, fs = hadoop_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = fs.listFiles(table, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
 def nonnegative_factors(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:

@@ -16,21 +16,15 @@ from pyspark.sql import functions as F
 
 from ..session import table_root
 from ..sources import complaints as complaint_src
-from ..sources.tables import read_table
+from ..sources.tables import hadoop_path, read_table
 
 POST_COLUMNS = ("post_id", "epoch_s", "postal_code", "lon", "lat", "tweet", "user_id", "application", "source",
                 "rtwts", "fvrts", "collected_at")
 
 
-def _folder(spark: SparkSession, path: str):
-    """The Hadoop path and its file system."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _versions(spark: SparkSession, root: str) -> dict[int, str]:
     """Version folders by number, half-written ones included."""
-    base, fs = _folder(spark, root)
+    base, fs = hadoop_path(spark, root)
     paths = [status.getPath() for status in fs.listStatus(base)] if fs.exists(base) else []
     return {int(p.getName()[2:]): p.toString() for p in paths if p.getName().startswith("v=")}
 
@@ -38,7 +32,7 @@ def _versions(spark: SparkSession, root: str) -> dict[int, str]:
 def _version_paths(spark: SparkSession, root: str) -> list[str]:
     """Complete versions, oldest first."""
     def complete(path: str) -> bool:
-        marker, fs = _folder(spark, f"{path}/_SUCCESS")
+        marker, fs = hadoop_path(spark, f"{path}/_SUCCESS")
         return fs.exists(marker)
     return [path for _, path in sorted(_versions(spark, root).items()) if complete(path)]
 
@@ -90,7 +84,7 @@ def apply_batches(spark: SparkSession, root: str, batches: list[DataFrame], merg
     A batch is recorded once its version is complete.  A run stopped in between merges it again, which
     changes nothing; a half-written version has no ``_SUCCESS`` marker and is ignored."""
     for batch in batches:
-        merged, fs = _folder(spark, f"{root}/merged/{_fingerprint(batch)}")
+        merged, fs = hadoop_path(spark, f"{root}/merged/{_fingerprint(batch)}")
         if not fs.exists(merged):
             _write_version(merge(current_version(spark, root), batch), root)
             fs.mkdirs(merged)

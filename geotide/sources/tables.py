@@ -31,6 +31,12 @@ def write_and_read(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` dealt round-robin over the cluster's cores when it has fewer partitions than cores.
 
