@@ -9,25 +9,39 @@ later ones go.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotide.llm.storage import stored
+from geotide.llm.storage import discard, stored
 
 WINDOW = 3
-_WORD = r"[^\s。！？]*+[。！？]*+"
-_SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]?"""
-#: A unit (group 1) with the blanks before it; the last one of a text also has those behind it.
-UNIT = rf"\s*+(?=\S)((?:{_WORD}(?<!{_SENTENCE_END})[^\S\n]++(?=\S)){{0,15}}+{_WORD})(?:\s++\z)?"
+LONGEST_UNIT = 16
+_BLANKS = " \t\n\x0b\f\r"
+#: Between two units of a text: before blanks that hold a line break or follow the end of a sentence.
+_UNIT_END = r"""(?=\s)(?:(?<=\S)(?=[^\S\n]*+\n\s*+\S)|(?<=[.!?…。！？]|[.!?…]["'”’»)\]])(?=\s++\S))"""
+#: Full-width marks end a unit without blanks as well.  Only texts that hold one pay for this search.
+_WIDE_MARKS = "。！？"
+_WIDE_UNIT_END = rf"{_UNIT_END}|(?<=[{_WIDE_MARKS}])(?=[^\s{_WIDE_MARKS}])"
+_TOO_LONG = rf"\A\s*+(?:\S++\s++){{{LONGEST_UNIT}}}\S"
+_PART = rf"\s*+\S++(?:\s++\S++){{0,{LONGEST_UNIT - 1}}}+(?:\s++\z)?"
 
 
-def _units(group: int) -> Column:
-    return F.regexp_extract_all("text", F.lit(UNIT), F.lit(group))
+def _units(text: str) -> Column:
+    """The units of ``text``, each with the blanks before it, the last one also with those behind it."""
+    wide = reduce(or_, (F.contains(text, F.lit(mark)) for mark in _WIDE_MARKS))
+    sentences = F.when(wide, F.split(text, _WIDE_UNIT_END, -1)).otherwise(F.split(text, _UNIT_END, -1))
+    too_long = lambda s: (F.length(s) > 2 * LONGEST_UNIT) & F.regexp_like(s, F.lit(_TOO_LONG))
+    parts = F.transform(sentences, lambda s: F.when(too_long(s), F.regexp_extract_all(s, F.lit(_PART), F.lit(0))).otherwise(F.array(s)))
+    return F.when(F.btrim(text, F.lit(_BLANKS)) == "", F.array().cast("array<string>")).otherwise(F.flatten(parts))
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, stop): units of later occurrences of windows in ``docs(doc_id, text, text_hash)``."""
-    units = docs.select("doc_id", "text_hash", F.transform(_units(1), lambda unit: F.xxhash64(unit)).alias("a"))
+    units = stored(docs.select("doc_id", "text_hash", F.transform(_units("text"), lambda u: F.xxhash64(F.btrim(u, F.lit(_BLANKS)))).alias("a")),
+                   "units")
     following = [F.slice("a", i + 1, F.greatest(F.size("a"), F.lit(0))).alias(name) for i, name in ((1, "b"), (2, "c"))]
     triples = units.select("doc_id", "text_hash", "a", *following).select(
         "doc_id", "text_hash", F.posexplode(F.arrays_zip("a", "b", "c")).alias("start", "of"))
@@ -41,7 +55,10 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     later = windows.join(firsts, ["window", "middle"]).filter(~place.eqNullSafe(F.col("first")))
     own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     start = F.when(own, F.greatest("start", F.col("first.start") + WINDOW)).otherwise(F.col("start"))
-    return later.select("doc_id", "text_hash", start.alias("start"), (F.col("start") + WINDOW - 1).alias("stop")).filter("start <= stop")
+    ranges = later.select("doc_id", "text_hash", start.alias("start"), (F.col("start") + WINDOW - 1).alias("stop")).filter("start <= stop")
+    removed = stored(ranges.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")), "repeated")
+    discard(units, firsts)
+    return removed
 
 
 def _without_covered() -> Column:
@@ -63,19 +80,19 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     Units are compared without surrounding blanks.  Documents are taken in order of ``doc_id``, a null one
     first, then by a hash of their text.  Rows equal in both are one document delivered again: they all come
     out alike.  A null text stays null and has no lines; a text may end up empty.  A line that keeps some of
-    its sentences is not counted as removed.  Columns named like the two counts are replaced."""
-    docs = docs.drop("n_lines", "n_removed_lines", "text_hash").withColumn("text_hash", F.xxhash64("text"))
-    removed = repeated_units(docs.select("doc_id", "text", "text_hash")).groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    covered = F.flatten(F.transform("ranges", lambda r: F.sequence(r["start"], r["stop"])))
-    removed = removed.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"),
-                             F.array_distinct(covered).alias("_covered"))
-    joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left")
-    split = joined.withColumn("_units", F.when(F.col("_covered").isNotNull(), _units(0)))
+    its sentences is not counted as removed.  Only columns named like the two counts are replaced."""
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct(*(c for c in kept if c != "text")).alias("row"))
+    covered = F.array_distinct(F.flatten(F.transform("ranges", lambda r: F.sequence(r["start"], r["stop"]))))
+    removed = repeated_units(rows).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), covered.alias("_covered"))
+    joined = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left")
+    split = joined.withColumn("_units", F.when(F.col("_covered").isNotNull(), _units("text")))
     left = split.withColumn("_left", F.array_except(F.sequence(F.lit(0), F.size("_units") - 1), F.col("_covered")))
-    short = left.withColumn("_short", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(_without_covered()))
+    short = left.select("row", "text", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(_without_covered()).alias("_short"))
+    # The results leave a one-row generator.  A filter on the text then stays above it; pushed below, it would take
+    # the splitting along into the loop over units and repeat it for each of them.
+    short = short.select("row", F.inline(F.array(F.struct("text", "_short"))).alias("_old", "text"))
     lines = lambda text: F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
-    n_left = F.when(F.col("_covered").isNotNull() & (F.col("_short") == ""), 0).otherwise(lines(F.col("_short")))
-    others = [F.col("_short").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "text_hash"]
-    return short.select(*others, lines(F.col("text")).cast("long").alias("n_lines"),
-                        (lines(F.col("text")) - n_left).cast("long").alias("n_removed_lines"))
+    n_left = F.when((F.col("text") == "") & (F.col("_old") != ""), 0).otherwise(lines(F.col("text")))
+    return short.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in kept),
+                        lines(F.col("_old")).cast("long").alias("n_lines"), (lines(F.col("_old")) - n_left).cast("long").alias("n_removed_lines"))
