@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.llm import fertility, jaccard_join, line_windows, mixing, packing
-from geotide.llm.storage import stored
+from geotide.llm.storage import discard, stored
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder, each written before the next begins."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """All stages over the documents of a folder, each written before the next begins.
+
+    Documents with null or empty texts fail the quality rules.  Repeated rows leave as one document; a null source is a
+    source of its own.  An empty table gives no pieces."""
+    before, docs = None, spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "stage")
+        made = stored(stage(spark, docs, sf_dir), "stage")
+        if before:
+            discard(before)
+        before = docs = made
     return docs
