@@ -25,7 +25,6 @@ _UNIT_END = r"""(?=\s)(?:(?<=\S)(?=[^\S\n]*+\n\s*+\S)|(?<=[.!?…。！？]|[.!?
 #: Full-width marks end a unit without blanks as well.  Only texts that hold one pay for this search.
 _WIDE_MARKS = "。！？"
 _WIDE_UNIT_END = rf"{_UNIT_END}|(?<=[{_WIDE_MARKS}])(?=[^\s{_WIDE_MARKS}])"
-_TOO_LONG = rf"\A\s*+(?:\S++\s++){{{LONGEST_UNIT}}}\S"
 _PART = rf"\s*+\S++(?:\s++\S++){{0,{LONGEST_UNIT - 1}}}+(?:\s++\z)?"
 
 
@@ -33,8 +32,8 @@ def _units(text: str) -> Column:
     """The units of ``text``, each with the blanks before it, the last one also with those behind it."""
     wide = reduce(or_, (F.contains(text, F.lit(mark)) for mark in _WIDE_MARKS))
     sentences = F.when(wide, F.split(text, _WIDE_UNIT_END, -1)).otherwise(F.split(text, _UNIT_END, -1))
-    too_long = lambda s: (F.length(s) > 2 * LONGEST_UNIT) & F.regexp_like(s, F.lit(_TOO_LONG))
-    parts = F.transform(sentences, lambda s: F.when(too_long(s), F.regexp_extract_all(s, F.lit(_PART), F.lit(0))).otherwise(F.array(s)))
+    parts = F.transform(sentences, lambda s: F.when(F.length(s) > 2 * LONGEST_UNIT, F.regexp_extract_all(s, F.lit(_PART), F.lit(0)))
+                        .otherwise(F.array(s)))
     return F.when(F.btrim(text, F.lit(_BLANKS)) == "", F.array().cast("array<string>")).otherwise(F.flatten(parts))
 
 
@@ -88,11 +87,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     joined = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left")
     split = joined.withColumn("_units", F.when(F.col("_covered").isNotNull(), _units("text")))
     left = split.withColumn("_left", F.array_except(F.sequence(F.lit(0), F.size("_units") - 1), F.col("_covered")))
-    short = left.select("row", "text", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(_without_covered()).alias("_short"))
+    lines = lambda text: F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0)).cast("long")
+    short = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(_without_covered())
     # The results leave a one-row generator.  A filter on the text then stays above it; pushed below, it would take
     # the splitting along into the loop over units and repeat it for each of them.
-    short = short.select("row", F.inline(F.array(F.struct("text", "_short"))).alias("_old", "text"))
-    lines = lambda text: F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
-    n_left = F.when((F.col("text") == "") & (F.col("_old") != ""), 0).otherwise(lines(F.col("text")))
-    return short.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in kept),
-                        lines(F.col("_old")).cast("long").alias("n_lines"), (lines(F.col("_old")) - n_left).cast("long").alias("n_removed_lines"))
+    made = left.select("row", F.inline(F.array(F.struct(short.alias("text"), lines("text").alias("n_lines"), F.col("_covered").isNotNull().alias("_cut")))))
+    n_left = F.when(F.col("text") == "", 0).otherwise(lines("text"))
+    return made.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in kept), "n_lines",
+                       F.when(F.col("_cut"), F.col("n_lines") - n_left).otherwise(0).alias("n_removed_lines"))
