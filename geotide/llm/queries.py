@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotide.llm import byte_pairs, fertility, jaccard_join, line_windows, mixing, packing, quality_model, url_rules
+from geotide.llm import byte_pairs, decontamination, fertility, fill_middle, jaccard_join, line_windows, mixing, packing, quality_model, url_rules
 from geotide.sources.tables import read_table
 
 #: Site rules of the page filter: verdict, host, path.
@@ -68,3 +68,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the token limit."""
     counted = byte_pairs.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of ten words of a benchmark item, and which items these are."""
+    found = decontamination.find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the output and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored_text("text", "form"), 256).alias("restored_sha256"))

@@ -1,5 +1,7 @@
 """Plain versions of the corpus operators, row by row and pair by pair, to compare results with."""
 
+import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -94,3 +96,47 @@ def host_and_path(url):
     rest = re.split(r"[?#]", url.split("://", 1)[1])[0]
     host, slash, path = rest.partition("/")
     return host.translate(LOWER), slash + path
+
+
+def hard_negatives(rows, anchors, positives=5, negatives=10):
+    """(anchor, positive, rank, negative, their scores) from (id, vector, label) rows, comparing all pairs."""
+    usable = {i: ([math.floor(256 * x) for x in v], label) for i, v, label in rows
+              if label is not None and v and all(x is not None and math.isfinite(x) for x in v)}
+    out = []
+    for a in sorted(set(anchors) & set(usable)):
+        vector, label = usable[a]
+        scores = {same: sorted((-sum(x * y for x, y in zip(vector, v)), i) for i, (v, other) in usable.items()
+                               if i != a and len(v) == len(vector) and (other == label) == same) for same in (True, False)}
+        for p, positive in scores[True][:positives]:
+            close = [(n, i) for n, i in scores[False] if -30 * p <= -100 * n <= -90 * p]
+            out += [(a, positive, rank, i, -p, -n) for rank, (n, i) in enumerate(close[:negatives], 1)]
+    return out
+
+
+def benchmark_passages(text, items, length=10):
+    """(words, words in windows of items, ids of these items) of a text, trying every window at every place."""
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    words, hit, found = word.findall((text or "").translate(LOWER)), set(), set()
+    for item, passage in items:
+        theirs = word.findall((passage or "").translate(LOWER))
+        size = min(length, len(theirs))
+        for window in {tuple(theirs[i:i + size]) for i in range(len(theirs) - size + 1)} if size else ():
+            for i in range(len(words) - size + 1):
+                if tuple(words[i:i + size]) == window:
+                    hit.update(range(i, i + size))
+                    found.add(item)
+    return len(words), len(hit), sorted(found - {None})
+
+
+def fill_in_middle(doc, text):
+    """(output, characters, form, characters of prefix and middle), cutting by characters."""
+    text = text or ""
+    digest = hashlib.sha256(f"1:{doc}".encode()).hexdigest()
+    h = [int(digest[i:i + 8], 16) for i in (0, 8, 16, 24)]
+    if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 90:
+        return text, len(text), "plain", None, None
+    a, b = sorted((h[0] % (len(text) + 1), h[1] % (len(text) + 1)))
+    prefix, middle, suffix = text[:a], text[a:b], text[b:]
+    if h[3] % 100 < 20:
+        return f"<S>{suffix}<P>{prefix}<M>{middle}", len(text), "spm", a, b - a
+    return f"<P>{prefix}<S>{suffix}<M>{middle}", len(text), "psm", a, b - a
