@@ -28,8 +28,6 @@ from geotide.llm.shingles import largest_difference, shingle_hashes, similarity_
 from geotide.llm.storage import discard, slices, stored
 from geotide.llm.texts import bytes_of, text_slices
 
-#: Hubs with fewer members are spared the search for what is usual among them.
-MANY_MEMBERS = 16
 #: Bits of the filter that tells which documents' shingles are needed again: at most 2 MB, whatever the input.
 FILTER_BITS = 1 << 24
 _BUCKET_BITS = 32768  # of one value of bitmap_construct_agg
@@ -161,8 +159,8 @@ def _beside_hub(stars: DataFrame, percent: int) -> DataFrame:
     at most four times as many of these as a member has differences on average."""
     open_hubs = stars.filter("more").groupBy("b").agg(F.min("linked").alias("all"), F.count(F.lit(1)).alias("n")).filter("not all and n > 1")
     members = stars.filter("more").join(open_hubs.select("b", "n"), "b")
-    usual = (members.filter(F.col("n") >= MANY_MEMBERS).select("b", "n", F.explode("different").alias("e")).groupBy("b", "n", "e").agg(F.count(F.lit(1)).alias("times"))
-             .filter("4 * times >= n").groupBy("b").agg(F.collect_list("e").alias("usual")))
+    usual = (members.select("b", "n", F.explode("different").alias("e")).groupBy("b", "n", "e").agg(F.count(F.lit(1)).alias("times"))
+             .filter("times > 1 and 4 * times >= n").groupBy("b").agg(F.collect_list("e").alias("usual")))
     ordered = F.concat(F.array_except("different", "usual"), F.array_sort(F.array_intersect("different", "usual")))
     members = members.join(usual, "b", "left").withColumn(
         "different", F.when(F.col("usual").isNull(), F.col("different")).otherwise(ordered))

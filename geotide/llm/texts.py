@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 #: Text that is worked on at a time within a task; a single longer text is still taken whole.
 SLICE_BYTES = 2 << 20
-#: Distinct words a worker remembers before it starts afresh; about 150 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words a worker remembers before it starts afresh; about 50 MB for each use.
+REMEMBERED_WORDS = 300_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
