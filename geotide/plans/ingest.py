@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_root
-from ..sources import message_lines
+from ..sources import message_files, message_lines
 from ..sources.tables import read_table, write_and_read, write_table
 
 
@@ -26,6 +26,17 @@ def message_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest_message_lines(read_table(spark, data_dir, "post_lines"), root)
 
 
+def message_folder_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed messages of all export files below ``folder``, also those whose text holds line breaks.
+
+    Writes the messages table and a quarantine of rejected records; a rerun replaces both."""
+    root = out_dir or table_root(spark, "message_folder_ingest", folder)
+    lines = write_and_read(message_files.numbered_lines(spark, folder), f"{root}/_lines")
+    parsed = write_and_read(message_lines.parse_records(message_files.records(lines)), f"{root}/_parsed")
+    write_table(message_lines.rejected_lines(parsed), f"{root}/quarantine")
+    return write_and_read(message_lines.valid_messages(parsed), f"{root}/messages").select("file_name", *message_lines.MESSAGE_FIELDS)
+
+
 def message_malformed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed message line with field count, reason and previous line (no cap)."""
     return message_lines.malformed_audit(read_table(spark, data_dir, "post_lines"))
@@ -60,8 +71,8 @@ t AS (
          WHEN field_count <> 9 THEN 'field_count'
          WHEN coalesce(v[2], '') = '' OR coalesce(v[4], '') = '' OR coalesce(v[5], '') = ''
               OR coalesce(v[6], '') = '' THEN 'missing_value'
-         WHEN (v[1] IS NOT NULL AND NOT (regexp_full_match(v[1], '[+-]?[0-9]+') AND TRY_CAST(v[1] AS BIGINT) IS NOT NULL))
-              OR (v[7] IS NOT NULL AND NOT (regexp_full_match(v[7], '[+-]?[0-9]+') AND TRY_CAST(v[7] AS BIGINT) IS NOT NULL))
+         WHEN (coalesce(v[1], '') <> '' AND NOT (regexp_full_match(v[1], '[+-]?[0-9]+') AND TRY_CAST(v[1] AS BIGINT) IS NOT NULL))
+              OR (coalesce(v[7], '') <> '' AND NOT (regexp_full_match(v[7], '[+-]?[0-9]+') AND TRY_CAST(v[7] AS BIGINT) IS NOT NULL))
               OR NOT (regexp_full_match(v[2], '[+-]?[0-9]+') AND TRY_CAST(v[2] AS BIGINT) IS NOT NULL)
               OR NOT regexp_full_match(v[4], '[+-]?[0-9]+(\.[0-9]+)?')
               OR NOT regexp_full_match(v[5], '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_number'

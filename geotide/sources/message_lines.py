@@ -1,13 +1,12 @@
-"""Raw message CSV exports, one row per physical line: parsing, validation and the malformed audit.
+"""Raw message CSV exports: parsing of records, validation and the malformed audit.
 
-Each physical line is one record.  Fields are separated by commas outside double quotes, where a
-double quote toggles "inside" and a doubled quote toggles twice; a quoted field loses its quotes
-and a doubled quote inside becomes one quote; an empty unquoted field is null.
+Fields are separated by commas outside double quotes, where a double quote toggles "inside" and a
+doubled quote toggles twice; a quoted field loses its quotes and a doubled quote inside becomes one
+quote; an empty unquoted field is null.  Here each physical line is one record; ``message_files``
+reads files whose records may span lines.
 
-The split is done natively: the line is cut at its double quotes, commas in the pieces at even
-positions (outside quotes) are turned into a separator character, the pieces are joined back and
-split at that separator.  That is linear in the line length and runs in the JVM, so very long
-texts cost no more than their size.
+Records are split by one possessive regular expression, which reads a line once and in the JVM, so very
+long texts cost no more than their size.
 """
 
 from __future__ import annotations
@@ -20,10 +19,10 @@ EXPORT_FIELDS = ("id", "timestamp", "postalCode", "lon", "lat", "tweet", "user_i
 #: Output names of the typed fields (postalCode renamed).
 MESSAGE_FIELDS = ("id", "timestamp", "postal_code", "lon", "lat", "tweet", "user_id", "application", "source")
 
-#: Field separator substituted for commas outside quotes (the NUL character never occurs in text).
-_SEP = "\u0000"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+#: One field with the comma before it: plain characters and whole quoted parts.
+_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def clean_line(line: Column) -> Column:
@@ -47,10 +46,8 @@ def outside_comma_count(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw field texts of a line, split on commas outside quotes (quotes still in place)."""
-    pieces = F.split(line, '"', -1)
-    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.regexp_replace(p, ",", _SEP)).otherwise(p))
-    return F.split(F.array_join(marked, '"'), _SEP, -1)
+    """Raw field texts of a record with balanced quotes, split on commas outside quotes (quotes still in place)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -74,12 +71,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``missing_value`` (timestamp, lon, lat or tweet empty), ``bad_number``.
     """
     text = clean_line(F.col("line"))
-    body = strip_bom(text)
-    staged = (lines
-              .select("file_name", F.col("line_no").cast("bigint").alias("line_no"), text.alias("line"),
-                      body.alias("_body"))
-              .filter((F.col("line_no") != 1) & ~F.col("_body").rlike(r"^\s*$")))
-    staged = staged.select("file_name", "line_no", "line",
+    return parse_records(lines.select("file_name", F.col("line_no").cast("bigint").alias("line_no"), text.alias("line"),
+                                      strip_bom(text).alias("_body")))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """``parse_lines`` for records ``file_name, line_no, line, _body``: ``_body`` is parsed, ``line`` reported."""
+    staged = records.filter((F.col("line_no") != 1) & ~F.col("_body").rlike(r"^\s*$")).select("file_name", "line_no", "line",
                            (quote_count(F.col("_body")) % 2 == 1).alias("_open"),
                            (outside_comma_count(F.col("_body")) + 1).cast("int").alias("field_count"),
                            split_fields(F.col("_body")).alias("_raw"))
@@ -97,8 +95,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.coalesce(c == "", F.lit(True))
 
     missing = empty(v("timestamp")) | empty(v("lon")) | empty(v("lat")) | empty(v("tweet"))
-    bad_int = ((v("id").isNotNull() & ~_is_long(v("id")))
-               | (v("user_id").isNotNull() & ~_is_long(v("user_id")))
+    bad_int = ((~empty(v("id")) & ~_is_long(v("id")))
+               | (~empty(v("user_id")) & ~_is_long(v("user_id")))
                | ~_is_long(v("timestamp")))
     bad_dec = ~v("lon").rlike(_DECIMAL) | ~v("lat").rlike(_DECIMAL)
     reason = (F.when(F.col("_open"), F.lit("open_quote"))

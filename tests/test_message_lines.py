@@ -29,3 +29,16 @@ def test_reasons_and_values(spark):
     audit = {r.line_no: r for r in malformed_audit(df).collect()}
     assert set(audit) == {3, 4, 5, 6, 7}
     assert audit[3].previous_line.startswith("1,1450000000") and not audit[3].previous_line.endswith("\r")
+
+
+def test_values_at_the_edge_of_the_rules(spark):
+    # Made-up export lines: quoted empty ids, control characters, and very many quotes in one text.
+    many = '""x, ' * 50000
+    lines = [("f.csv", i, line) for i, line in enumerate([
+        HEADER, '"",1450000000,,-73.9,40.7,text,"",App,src', '1,1450000000,,-73.9,"40.7\r",text,7,App,src', "2,1450000000,,-73.9,40.7,a\x00b,7,App,src",
+        f'3,1450000000,,-73.9,40.7,"{many}",7,App,src', '"4\n",1450000000,,-73.9,40.7,text,7,App,src'], 1)]
+    parsed = {r.line_no: r for r in parse_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string")).collect()}
+    assert (parsed[2].reason, parsed[2].id, parsed[2].user_id) == (None, None, None)
+    assert parsed[3].reason == "bad_number" == parsed[6].reason
+    assert (parsed[4].reason, parsed[4].tweet) == (None, "a\x00b")
+    assert (parsed[5].reason, parsed[5].tweet) == (None, many.replace('""', '"'))
