@@ -196,3 +196,12 @@ def cells_df(spark: SparkSession, grid: Grid = CITY_GRID, include_outside: bool
     """Every cell id of the grid (``-1`` first when ``include_outside``), generated with ``range``."""
     start = -1 if include_outside else 0
     return spark.range(start, grid.grid_size).select(F.col("id").cast("int").alias("grid_square"))
+
+
+def cell_bounds(spark: SparkSession, grid: Grid = CITY_GRID) -> DataFrame:
+    """``grid_square, lat_min, lat_max, lon_min, lon_max`` of every cell; a cell holds its upper bounds, not its lower ones."""
+    lats, lons = (F.array(*map(F.lit, axis.bounds)) for axis in (grid.lat_axis, grid.lon_axis))
+    row, column = F.floor(F.col("grid_square") / grid.stride()).cast("int"), F.col("grid_square") % grid.stride()
+    return cells_df(spark, grid, include_outside=False).select(
+        "grid_square", F.get(lats, row).alias("lat_min"), F.get(lats, row + 1).alias("lat_max"),
+        F.get(lons, column).alias("lon_min"), F.get(lons, column + 1).alias("lon_max"))

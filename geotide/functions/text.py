@@ -36,14 +36,14 @@ _TAIL = r"[^\s<>\"]*[^\s<>\".,;:!?')\]]"
 #: Classes of tokens in the order they are tried.  Repeats of groups are bounded, as Java's matcher recurses in them.
 TOKEN_CLASSES = {
     "link": r"(?i:https?://|www\.)" + _TAIL,
-    "mail": r"[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]",
+    "mail": r"[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z](?!" + _WORD + ")",
     "site": r"(?i:[a-z0-9][a-z0-9-]*\.(?:[a-z0-9-]+\.){0,4}(?:" + SITE_ENDINGS + r"))(?!" + _WORD + r")(?:/" + _TAIL + r")?",
     "tag": r"[@\x{ff20}#\x{ff03}]" + _WORD + "+",
     "entity": r"&#?[A-Za-z0-9]{1,31};",
     "time": r"\d{1,2}:\d\d(?::\d\d)?(?!\d)",
-    "amount": r"\p{Sc}?\d+(?:[.,]\d+){0,9}%?(?!" + _WORD + ")",
+    "amount": r"\p{Sc}?\d++(?:[.,]\d++)*+%?(?!" + _WORD + ")",
     "abbreviation": r"(?:\p{L}\.){2,9}(?!" + _WORD + ")",
-    "face": r"(?:[oO^>T-][._][oO^<T-]|[:;=][-'^o]?(?:[()\[\]{}|/\\*]+|[DPp3oO](?!" + _WORD + r"))|<3+)",
+    "face": r"(?:[oO^>T-][._][oO^<T-](?!" + _WORD + r")|[:;=][-'^o]?(?:[()\[\]{}|/\\*]+|[DPp3oO](?!" + _WORD + r"))|<3+)",
     "word": _WORD + r"+(?:['\x{2019}-]" + _WORD + "+){0,9}",
     "arrow": r"<?[-=]+>|<[-=]+",
     "emoji": r"\p{So}[\x{fe0f}\x{1f3fb}-\x{1f3ff}]?(?:\x{200d}\p{So}\x{fe0f}?){0,7}",

@@ -46,6 +46,18 @@ def roc_auc(points: DataFrame, scored: DataFrame | None = None, fold: str = "fol
                                    area.alias("auc"))
 
 
+def ranking_quality(scored: DataFrame, by: str, score: str = "score", label: str = "label") -> DataFrame:
+    """``by, positives, negatives, auc``: chance that a positive row scores above a negative one, equal scores counting half.
+
+    Null without rows of both labels.  The window runs over the distinct scores of each ``by``."""
+    counts = scored.groupBy(by, score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    below = F.sum("neg").over(Window.partitionBy(by).orderBy(score)) - F.col("neg") / 2
+    sums = counts.withColumn("won", F.col("pos") * below).groupBy(by).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("won").alias("won"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return sums.select(by, "positives", "negatives", F.when(pairs > 0, F.col("won") / pairs).alias("auc"))
+
+
 def interpolated_tpr(points: DataFrame, grid_points: int = GRID_POINTS) -> DataFrame:
     """tpr of each fold's curve at x_i = i / (grid_points - 1), by linear interpolation between the
     last point with fpr <= x and the point after it; tpr at x_0 is set to 0.

@@ -8,14 +8,17 @@ one giant token array; each document then holds at most ``num_features`` (bucket
 from __future__ import annotations
 
 import sys
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import write_and_read
+
 NUM_FEATURES = 1 << 18
 
 # The vector builder runs in Python workers; ship this module's code with the task.
@@ -29,9 +32,24 @@ def _sparse(size: int):
     return F.udf(build, VectorUDT())
 
 
+def _numbered(buckets: DataFrame) -> DataFrame:
+    """``bucket, dense``: the distinct buckets numbered in order.  Window and result hold at most one row per bucket."""
+    return buckets.select("bucket").distinct().select("bucket", (F.row_number().over(Window.orderBy("bucket")) - 1).alias("dense"))
+
+
+def term_bucket(term: str = "term", num_features: int = NUM_FEATURES) -> Column:
+    """The hash bucket that a term is counted in."""
+    return F.pmod(F.hash(term), F.lit(num_features))
+
+
+def bucket_index(terms: DataFrame) -> DataFrame:
+    """The buckets of the terms in column ``term``, numbered as ``hashed_count_vectors`` numbers them."""
+    return _numbered(terms.select(term_bucket().alias("bucket")))
+
+
 def hashed_count_vectors(term_counts: DataFrame, doc_key: str, num_features: int = NUM_FEATURES,
                          all_docs: DataFrame | None = None, compact: bool = True,
-                         cached: list | None = None) -> DataFrame:
+                         cached: list | None = None, index: DataFrame | None = None) -> DataFrame:
     """``doc_key, features`` sparse term-count vectors from ``doc_key, term, n`` rows.
 
     With ``all_docs`` (one row per document key) documents without any term get an empty vector.
@@ -41,20 +59,21 @@ def hashed_count_vectors(term_counts: DataFrame, doc_key: str, num_features: int
 
     The bucket of a term is Spark's Murmur3 ``hash`` modulo ``num_features`` (the hashing-TF rule);
     the per-document list that becomes the vector is bounded by ``num_features`` entries.  DataFrames
-    persisted on the way are appended to ``cached`` so the caller can release them.
+    persisted on the way are appended to ``cached`` so the caller can release them.  With ``index``
+    (from ``bucket_index``) the columns are those of an earlier call; buckets it lacks are left out.
     """
     buckets = (term_counts
-               .select(doc_key, F.pmod(F.hash("term"), F.lit(num_features)).alias("bucket"), "n")
+               .select(doc_key, term_bucket("term", num_features).alias("bucket"), "n")
                .groupBy(doc_key, "bucket").agg(F.sum("n").cast("double").alias("n")))
     size = num_features
-    if compact:
+    if index is not None:
+        size = max(1, index.count())
+        buckets = buckets.join(F.broadcast(index), "bucket").select(doc_key, F.col("dense").alias("bucket"), "n")
+    elif compact:
         # Counted for the index and read again for the vectors: keep the (doc, bucket) sums, at
         # most one row per document and occupied bucket, instead of tokenizing twice.
         buckets = buckets.persist()
-        occupied = buckets.select("bucket").distinct()
-        # At most num_features rows: the ordering window and the broadcast are bounded by it.
-        index = occupied.select("bucket", (F.row_number().over(Window.orderBy("bucket")) - 1).alias("dense"))
-        index = index.persist()
+        index = _numbered(buckets).persist()
         if cached is not None:
             cached.extend([buckets, index])
         size = max(1, index.count())
@@ -102,3 +121,46 @@ def topic_arrays(model, docs: DataFrame, k: int) -> DataFrame:
         "topic_distribution",
         F.when(F.aggregate("topic_distribution", F.lit(0.0), lambda a, x: a + x) > 0, F.col("topic_distribution"))
         .otherwise(uniform))
+
+
+@dataclass
+class TopicModel:
+    """A fitted topic model and the buckets it was fitted on, to be stored, read, and applied to other documents."""
+
+    lda: LDAModel
+    index: DataFrame
+
+    @classmethod
+    def fit(cls, term_counts: DataFrame, all_docs: DataFrame, key: str, k: int, seed: int, path: str) -> TopicModel:
+        """Fitted on the documents of ``key, term, n``, stored under ``path`` and loaded from there."""
+        steps: list[DataFrame] = []
+        index = write_and_read(bucket_index(term_counts), f"{path}/buckets")
+        docs = hashed_count_vectors(term_counts, key, all_docs=all_docs, index=index)
+        fit_lda(docs, k, seed, key=key, cached=steps).write().overwrite().save(f"{path}/lda")
+        for df in steps:
+            df.unpersist()
+        return cls.load(docs.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TopicModel:
+        return cls(LocalLDAModel.load(f"{path}/lda"), spark.read.parquet(f"{path}/buckets"))
+
+    def mixtures(self, term_counts: DataFrame, key: str) -> DataFrame:
+        """``key, topic_distribution`` of every document of ``key, term, n``, also of those without a known term."""
+        docs = hashed_count_vectors(term_counts, key, all_docs=term_counts.select(key).distinct(), index=self.index)
+        return topic_arrays(self.lda, docs, self.lda.getK()).select(key, "topic_distribution")
+
+    def bucket_weights(self) -> DataFrame:
+        """``bucket, topic, weight``: the probability of each bucket in each topic."""
+        topics = self.lda.describeTopics(self.lda.vocabSize())
+        pairs = topics.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("dense", "weight"))
+        return pairs.join(self.index, "dense").select("bucket", "topic", "weight")
+
+    def heaviest_terms(self, terms: DataFrame, count: int = 10) -> DataFrame:
+        """``topic, rank, term, weight``: the first ``count`` distinct terms of each topic, equal weights by the term's bytes.
+
+        Every task passes on at most ``count`` terms a topic, so no task sorts the whole vocabulary."""
+        known = terms.select("term").distinct().withColumn("bucket", term_bucket())
+        order = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
+        ranked = known.join(self.bucket_weights(), "bucket").withColumn("rank", F.row_number().over(order))
+        return ranked.filter(F.col("rank") <= count).select("topic", "rank", "term", "weight")

@@ -41,7 +41,7 @@ def _bounds_sql(values) -> str:
     return "[" + ", ".join(repr(float(v)) for v in values) + "]"
 
 
-def _cell_sql(lat: str, lon: str, grid: Grid = CITY_GRID, stride: str = "unique") -> str:
+def cell_sql(lat: str, lon: str, grid: Grid = CITY_GRID, stride: str = "unique") -> str:
     """SQL expression for the cell id by counting the grid bounds strictly below each coordinate."""
     lat_b = _bounds_sql(grid.lat_axis.bounds)
     lon_b = _bounds_sql(grid.lon_axis.bounds)
@@ -52,10 +52,10 @@ def _cell_sql(lat: str, lon: str, grid: Grid = CITY_GRID, stride: str = "unique"
             f"THEN CAST({grid.stride(stride)} * ({i} - 1) + ({j} - 1) AS INTEGER) ELSE -1 END")
 
 
-MESSAGE_CELLS_SQL = f"SELECT post_id, lat, lon, {_cell_sql('lat', 'lon')} AS cell FROM posts"
+MESSAGE_CELLS_SQL = f"SELECT post_id, lat, lon, {cell_sql('lat', 'lon')} AS cell FROM posts"
 
 MESSAGE_CELLS_REFERENCE_STRIDE_SQL = (
-    f"SELECT post_id, lat, lon, {_cell_sql('lat', 'lon', stride='reference')} AS cell FROM posts")
+    f"SELECT post_id, lat, lon, {cell_sql('lat', 'lon', stride='reference')} AS cell FROM posts")
 
 
 # --------------------------------------------------------------------------- incidents
@@ -143,7 +143,7 @@ def prediction_day_counts(spark: SparkSession, data_dir: str, prediction_date=DE
 
 CELL_DAY_COUNTS_SQL = f"""
 WITH inc AS ({INCIDENT_SINGLE_DAY_SQL})
-SELECT {_cell_sql('lat', 'lon')} AS grid_square, date,
+SELECT {cell_sql('lat', 'lon')} AS grid_square, date,
        CAST(count(*) AS DOUBLE) AS complaint_count, 1.0::DOUBLE AS label
 FROM inc GROUP BY ALL
 """
@@ -216,7 +216,7 @@ def cell_hour_message_counts(spark: SparkSession, data_dir: str, grid: Grid = CI
 
 
 CELL_HOUR_MESSAGE_COUNTS_SQL = f"""
-SELECT {_cell_sql('lat', 'lon')} AS grid_square,
+SELECT {cell_sql('lat', 'lon')} AS grid_square,
        to_timestamp(floor(epoch_s / 3600) * 3600)::TIMESTAMP AS hour, count(DISTINCT post_id) AS n
 FROM posts WHERE post_id IS NOT NULL GROUP BY ALL
 """

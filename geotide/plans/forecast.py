@@ -13,19 +13,20 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import as_date
-from ..functions.grid import CITY_GRID, Grid
-from ..operators import counts, topics
+from ..functions.calendar import as_date, epoch_to_date
+from ..functions.grid import CITY_GRID, Grid, cell_bounds, cell_index
+from ..functions.text import tokenize
+from ..operators import counts, evaluate, topics
 from ..session import table_root
 from ..sources import complaints as complaint_src
 from ..sources import message_lines
-from ..sources.tables import read_table, write_and_read, write_table
-from .daily import DEFAULT_PREDICTION_DATE
+from ..sources.tables import files_tag, read_table, spread, write_and_read, write_table
+from .daily import CELL_DAY_COUNTS_SQL, DEFAULT_PREDICTION_DATE, cell_sql
 from .text import cell_token_rows
-from .volume import TRAILING_MINIMUM, valid_prediction_days
+from .volume import TRAILING_MINIMUM, TRAILING_VOLUME_SQL, valid_prediction_days
 
 TOPICS = 10
 LDA_SEED = 7
@@ -63,6 +64,35 @@ def cell_topics(spark: SparkSession, data_dir: str, prediction_date=DEFAULT_PRED
     return cell_topics_of(read_table(spark, data_dir, "posts"), prediction_date)
 
 
+def fitted_topic_model(spark: SparkSession, data_dir: str, prediction_date=DEFAULT_PREDICTION_DATE,
+                       out_dir: str | None = None) -> tuple[topics.TopicModel, DataFrame]:
+    """The topic model behind ``cell_topics``, stored for other uses, and the ``term`` counts of its cells."""
+    root = out_dir or table_root(spark, "daily_topic_model", data_dir)
+    path = f"{root}/{as_date(prediction_date).isoformat()}"
+    rows = cell_token_rows(read_table(spark, data_dir, "posts"), prediction_date)
+    terms = write_and_read(rows.select("grid_square", F.explode("tokens").alias("term"))
+                           .groupBy("grid_square", "term").agg(F.count(F.lit(1)).alias("n")), f"{path}/terms")
+    cells = rows.select("grid_square").distinct()
+    return topics.TopicModel.fit(terms, cells, "grid_square", TOPICS, LDA_SEED, path), terms
+
+
+def topic_terms(spark: SparkSession, data_dir: str, prediction_date=DEFAULT_PREDICTION_DATE) -> DataFrame:
+    """The ten heaviest terms of each topic of the daily model, to read what its topics are about."""
+    model, terms = fitted_topic_model(spark, data_dir, prediction_date)
+    return model.heaviest_terms(terms)
+
+
+def cell_day_topics(spark: SparkSession, data_dir: str, prediction_date=DEFAULT_PREDICTION_DATE) -> DataFrame:
+    """Topic mixture of the messages of every grid cell and day, all from the model of one prediction date."""
+    model, _ = fitted_topic_model(spark, data_dir, prediction_date)
+    posts = spread(read_table(spark, data_dir, "posts").select("epoch_s", "lat", "lon", "tweet"))
+    place = F.struct(cell_index(F.col("lat"), F.col("lon")).alias("grid_square"), epoch_to_date(F.col("epoch_s")).alias("date"))
+    terms = posts.select(place.alias("doc"), F.explode(tokenize(F.col("tweet"))).alias("term"))
+    mixtures = model.mixtures(terms.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("n")), "doc")
+    messages = posts.groupBy(place.alias("doc")).agg(F.count(F.lit(1)).alias("messages"))
+    return messages.join(mixtures, "doc", "left").select("doc.*", "messages", "topic_distribution")
+
+
 def weekday_vector(d) -> F.Column:
     """Six weekday indicators, Monday .. Saturday; Sunday is all zeros."""
     wd = F.weekday(d)
@@ -137,6 +167,18 @@ def daily_incident_forecast(spark: SparkSession, data_dir: str, prediction_date=
     return forecast
 
 
+def forecast_map(spark: SparkSession, data_dir: str, prediction_date=DEFAULT_PREDICTION_DATE, out_dir: str | None = None) -> DataFrame:
+    """Bounds of every grid cell with its forecast, null without one, and the incidents that followed.
+
+    The bounds are also written as a table of their own, ``cell_bounds``."""
+    root = out_dir or table_root(spark, "forecast_map", data_dir)
+    bounds = write_and_read(cell_bounds(spark), f"{root}/cell_bounds")
+    incidents = complaint_src.single_day_incidents(read_table(spark, data_dir, "complaints"))
+    forecast = daily_incident_forecast(spark, data_dir, prediction_date).select("grid_square", "probability")
+    return (bounds.join(counts.prediction_day_counts(incidents, prediction_date), "grid_square").join(forecast, "grid_square", "left")
+            .select(*bounds.columns, "date", "probability", "complaint_count", "label"))
+
+
 def feature_names() -> list[str]:
     return [f"weekday_{i}" for i in range(WEEKDAY_SLOTS)] + [f"topic_{i}" for i in range(TOPICS)]
 
@@ -176,13 +218,13 @@ def daily_backtest(spark: SparkSession, data_dir: str, first=dt.date(2016, 1, 1)
     """Forecast every admitted day in ``[first, last]`` and keep it with what happened.
 
     Admitted days come from the volume gate.  Each day's forecast is written to its own
-    ``prediction_date`` partition; a restarted run skips days whose partition already exists.
+    ``prediction_date`` partition; a restarted run over the same files skips days whose partition exists.
     One day's pipeline (a 31-day window, a topic model over at most one document per grid cell
     and a small logistic fit) uses few tasks, so ``parallelism`` days run at once from driver
     threads and their jobs share the cluster.
     """
     root = out_dir or table_root(spark, "daily_backtest", data_dir)
-    path = f"{root}/forecasts"
+    path = f"{root}/forecasts-{files_tag(spark, data_dir, ('posts', 'complaints'))}"
     days = (valid_prediction_days(spark, data_dir, min_total)
             .filter((F.col("date") >= F.lit(as_date(first))) & (F.col("date") <= F.lit(as_date(last))))
             .select("date").orderBy("date"))
@@ -211,6 +253,66 @@ def daily_backtest(spark: SparkSession, data_dir: str, first=dt.date(2016, 1, 1)
         "prediction_date", "grid_square", "probability", "complaint_count", "label")
 
 
+def daily_backtest_scores(spark: SparkSession, data_dir: str, first=dt.date(2016, 8, 1), last=dt.date(2016, 8, 7), min_total: int = 0,
+                          out_dir: str | None = None) -> DataFrame:
+    """How well each day's forecast in ``[first, last]`` ranked the cells, and its log loss."""
+    forecasts = daily_backtest(spark, data_dir, first, last, min_total, out_dir)
+    p = F.greatest(F.least("probability", F.lit(1 - 1e-15)), F.lit(1e-15))
+    losses = forecasts.groupBy("prediction_date").agg(F.avg(-F.log(F.when(F.col("label") == 1, p).otherwise(1 - p))).alias("log_loss"))
+    return evaluate.ranking_quality(forecasts, "prediction_date", "probability").join(losses, "prediction_date")
+
+
+def trailing_cell_scores(active: DataFrame, incidents: DataFrame, first, last, days: int = counts.HISTORY_DAYS) -> DataFrame:
+    """``grid_square, date, score`` for each date in ``[first, last]`` and each cell active in the ``days`` days before it.
+
+    ``active`` has ``grid_square, date``; the score is the sum of ``complaint_count`` of ``incidents(grid_square, date, ...)``
+    over these days.  Each event counts up on the day after it and down ``days`` days later, so running sums over a
+    cell's days give all windows from one pass, whatever their number."""
+    events = active.distinct().select("grid_square", "date", F.lit(1).alias("active"), F.lit(0.0).alias("score")).unionByName(
+        incidents.select("grid_square", "date", F.lit(0).alias("active"), F.col("complaint_count").alias("score")))
+    turns = events.select("grid_square", "active", "score", F.inline(F.array(
+        F.struct(F.date_add("date", 1).alias("day"), F.lit(1).alias("sign")),
+        F.struct(F.date_add("date", days + 1).alias("day"), F.lit(-1).alias("sign")))))
+    first, last = F.lit(as_date(first)), F.lit(as_date(last))
+    changes = turns.filter(F.col("day") <= last).groupBy("grid_square", F.greatest("day", first).alias("date")).agg(
+        *(F.sum(F.col(c) * F.col("sign")).alias(c) for c in ("active", "score")))
+    spine = changes.select("grid_square").distinct().select("grid_square", F.explode(F.sequence(first, last)).alias("date"))
+    so_far = Window.partitionBy("grid_square").orderBy("date")
+    sums = spine.join(changes, ["grid_square", "date"], "left").select("grid_square", "date", *(F.sum(c).over(so_far).alias(c) for c in ("active", "score")))
+    return sums.filter("active > 0").drop("active")
+
+
+def history_baseline_scores(spark: SparkSession, data_dir: str, first=dt.date(2016, 1, 1), last=dt.date(2016, 12, 31)) -> DataFrame:
+    """How well the incidents of the 31 days before each date rank its cells: the bar for the daily forecast."""
+    posts = read_table(spark, data_dir, "posts").select("epoch_s", "lat", "lon")
+    active = posts.select(cell_index(F.col("lat"), F.col("lon")).alias("grid_square"), epoch_to_date(F.col("epoch_s")).alias("date"))
+    incidents = counts.cell_day_counts(complaint_src.single_day_incidents(read_table(spark, data_dir, "complaints")))
+    days = valid_prediction_days(spark, data_dir, 0).select("date")
+    scored = trailing_cell_scores(active, incidents, first, last).join(days, "date")
+    labelled = scored.join(incidents.select("grid_square", "date", "label"), ["grid_square", "date"], "left").fillna({"label": 0.0})
+    return evaluate.ranking_quality(labelled, "date").withColumnRenamed("date", "prediction_date")
+
+
+HISTORY_BASELINE_SCORES_SQL = f"""
+WITH t AS ({TRAILING_VOLUME_SQL}),
+d AS (SELECT date AS prediction_date FROM t WHERE t."trailing" > 0 AND day < (SELECT max(day) FROM t)
+      AND date BETWEEN DATE '2016-01-01' AND DATE '2016-12-31'),
+p AS (SELECT DISTINCT {cell_sql('lat', 'lon')} AS grid_square, CAST(to_timestamp(epoch_s) AS DATE) AS date FROM posts),
+c AS ({CELL_DAY_COUNTS_SQL}),
+cells AS (SELECT DISTINCT prediction_date, grid_square FROM d JOIN p ON p.date >= prediction_date - 31 AND p.date < prediction_date),
+scored AS (SELECT prediction_date, cells.grid_square,
+                  coalesce(sum(complaint_count) FILTER (WHERE c.date < prediction_date), 0) AS score,
+                  count(*) FILTER (WHERE c.date = prediction_date) AS label
+           FROM cells LEFT JOIN c ON c.grid_square = cells.grid_square AND c.date BETWEEN prediction_date - 31 AND prediction_date
+           GROUP BY ALL),
+pairs AS (SELECT prediction_date, avg(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END) AS auc
+          FROM (SELECT * FROM scored WHERE label = 1) a JOIN (SELECT * FROM scored WHERE label = 0) b USING (prediction_date)
+          GROUP BY prediction_date)
+SELECT prediction_date, CAST(sum(label) AS BIGINT) AS positives, CAST(sum(1 - label) AS BIGINT) AS negatives, any_value(auc) AS auc
+FROM scored LEFT JOIN pairs USING (prediction_date) GROUP BY prediction_date
+"""
+
+
 def _partition_written(spark: SparkSession, path: str, d) -> bool:
     """True when the partition folder of ``d`` holds a committed write (works on any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

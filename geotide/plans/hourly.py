@@ -8,7 +8,6 @@ November 2016.  Every fitted quantity (codes, means, forest) is learned on the t
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators import evaluate, regions as region_ops
 from ..operators.keys import dense_ids
 from ..session import shared_dir, table_root
-from ..sources.tables import hadoop_path, read_table, write_and_read, write_table
+from ..sources.tables import files_tag, hadoop_path, read_table, write_and_read, write_table
 from .regions import next_hour_labels_of, precinct_hour_stats_of, precinct_points
 from .text import terms
 
@@ -66,11 +65,17 @@ def _hourly_inputs(spark, data_dir):
     return rows, stats, labels
 
 
+#: Read with its types, as a split's name comes from a folder and a frame can be empty.
+FRAME_SCHEMA = ("precinct int, hour timestamp, counts long, polarity double, rtwts double, fvrts double, dayofweek int, month int, "
+                "hour_of_day int, next_hour_crime long, label int, split string")
+
+
 def hourly_feature_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train (Aug-Sep 2016) and test (Nov 2016) precinct-hour rows, written partitioned by split."""
     root = out_dir or table_root(spark, "hourly_feature_frame", data_dir)
     _, stats, labels = _hourly_inputs(spark, data_dir)
-    return write_and_read(feature_frame_of(stats, labels), f"{root}/frame", partition_by=["split"]).select(
+    _replace_splits(feature_frame_of(stats, labels), f"{root}/frame")
+    return spark.read.schema(FRAME_SCHEMA).parquet(f"{root}/frame").select(
         "precinct", "hour", "split", "counts", "polarity", "rtwts", "fvrts", "dayofweek", "month", "hour_of_day",
         "next_hour_crime", "label")
 
@@ -309,7 +314,7 @@ def hourly_incident_job(spark: SparkSession, data_dir: str, out_dir: str | None
     confusion matrices, ROC areas) and the test forecasts; a rerun replaces them.  A run that was
     stopped part way reuses its model input table when started again over the same input files."""
     root = out_dir or table_root(spark, "hourly_incident_job", data_dir)
-    runs, finished = f"{root}/model_rows/{_files_tag(spark, data_dir)}", 0
+    runs, finished = f"{root}/model_rows/{files_tag(spark, data_dir, ("posts", "precincts", "lexicon", "complaints"))}", 0
     while _exists(spark, f"{runs}/finished-{finished}"):
         finished += 1
     inputs = f"{runs}/run-{finished}"
@@ -356,18 +361,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(found)
 
 
-def _files_tag(spark: SparkSession, data_dir: str) -> str:
-    """Hash of the names, sizes and times of the input files."""
-    found = []
-    for name in ("posts", "precincts", "lexicon", "complaints"):
-        table, fs = hadoop_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
-        files = fs.listFiles(table, True)
-        while files.hasNext():
-            file = files.next()
-            found.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
-
-
 def nonnegative_factors(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:
     """Five non-negative factors of the precinct-hour tf-idf weights (alternating least squares).
 

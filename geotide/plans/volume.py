@@ -161,13 +161,14 @@ def _distinct_ids_by(posts: DataFrame, **keys) -> DataFrame:
 
 
 def hour_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct messages per UTC hour of day and calendar month (years pooled)."""
-    return _distinct_ids_by(_posts(spark, data_dir), hour=F.hour("ts"), month=F.month("ts"))
+    """Distinct messages per UTC hour of day and calendar month (years pooled), each at its earliest time."""
+    first = _posts(spark, data_dir).filter("post_id is not null").groupBy("post_id").agg(F.timestamp_seconds(F.min("epoch_s")).alias("ts"))
+    return first.groupBy(F.hour("ts").alias("hour"), F.month("ts").alias("month")).agg(F.count(F.lit(1)).alias("n"))
 
 
 HOUR_MONTH_COUNTS_SQL = """
-SELECT CAST(hour(t) AS INTEGER) AS hour, CAST(month(t) AS INTEGER) AS month, count(DISTINCT post_id) AS n
-FROM (SELECT post_id, to_timestamp(epoch_s) AS t FROM posts WHERE post_id IS NOT NULL)
+SELECT CAST(hour(t) AS INTEGER) AS hour, CAST(month(t) AS INTEGER) AS month, count(*) AS n
+FROM (SELECT to_timestamp(min(epoch_s)) AS t FROM posts WHERE post_id IS NOT NULL GROUP BY post_id)
 GROUP BY ALL
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 #: Tables of the message feed and incident records, by name.
@@ -37,6 +39,18 @@ def hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def files_tag(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """Hash of the names, sizes and times of the files of some tables, to tell whether the input has changed."""
+    found = []
+    for name in names:
+        table, fs = hadoop_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = fs.listFiles(table, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` dealt round-robin over the cluster's cores when it has fewer partitions than cores.
 

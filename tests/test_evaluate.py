@@ -1,6 +1,6 @@
 import random
 
-from geotide.operators.evaluate import confusion_matrix, mean_roc, roc_auc, roc_points, stratified_folds
+from geotide.operators.evaluate import confusion_matrix, mean_roc, roc_auc, roc_points, stratified_folds, ranking_quality
 
 
 def _brute_auc(rows):
@@ -49,3 +49,9 @@ def test_confusion_matrix_laws(spark):
     for f in (0, 1):
         for a in (0, 1):
             assert abs(sum(r.share for r in cm if r.fold == f and r.actual == a) - 1.0) < 1e-12
+
+
+def test_ranking_quality_counts_ties_half(spark):
+    rows = [("a", 0.9, 1), ("a", 0.5, 1), ("a", 0.5, 0), ("a", 0.5, 0), ("a", 0.1, 0), ("b", 0.3, 0), ("c", 0.3, 1), ("c", 0.2, 1)]
+    got = {r.day: (r.positives, r.negatives, r.auc) for r in ranking_quality(spark.createDataFrame(rows, "day string, score double, label int"), "day").collect()}
+    assert got == {"a": (2, 3, (3 + 2) / 6), "b": (0, 1, None), "c": (2, 0, None)}

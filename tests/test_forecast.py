@@ -1,5 +1,7 @@
 import datetime as dt
+import math
 
+from geotide.functions.grid import CITY_GRID
 from geotide.plans import forecast
 
 
@@ -19,3 +21,18 @@ def test_backtest_days_equal_single_day_forecasts(spark, sf_small, tmp_path):
     # A rerun finds every day written and returns the same rows without refitting.
     again = forecast.daily_backtest(spark, sf_small, days[0], days[-1], min_total=0, out_dir=out, parallelism=3)
     assert sorted(again.collect()) == sorted(rows)
+
+
+def test_scores_and_map_follow_the_forecast(spark, sf_tiny, tmp_path):
+    day = dt.date(2016, 8, 2)
+    score, = forecast.daily_backtest_scores(spark, sf_tiny, day, day, out_dir=str(tmp_path)).collect()
+    cells = {r.grid_square: r for r in forecast.daily_incident_forecast(spark, sf_tiny, day).collect()}
+    assert score.positives + score.negatives == len(cells) and score.positives == sum(r.label for r in cells.values())
+    losses = [-math.log(r.probability if r.label else 1 - r.probability) for r in cells.values()]
+    assert abs(score.log_loss - sum(losses) / len(losses)) < 1e-9
+    places = forecast.forecast_map(spark, sf_tiny, day, str(tmp_path)).collect()
+    assert len(places) == CITY_GRID.grid_size == spark.read.parquet(str(tmp_path / "cell_bounds")).count()
+    for r in places:
+        assert CITY_GRID.cell_of(r.lat_max, r.lon_max) == r.grid_square != CITY_GRID.cell_of(r.lat_min, r.lon_max)
+        assert (r.probability is None) == (r.grid_square not in cells)
+        assert r.probability is None or abs(r.probability - cells[r.grid_square].probability) < 1e-9

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same, duck
 
-MODULES = ("daily", "volume", "ingest", "regions", "text", "upsert", "hourly")
+MODULES = ("daily", "volume", "ingest", "regions", "text", "upsert", "hourly", "forecast")
 
 
 def _cases():

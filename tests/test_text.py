@@ -91,3 +91,11 @@ def test_group_term_stats_match_brute_force(spark):
     for r in top:
         ranked = sorted(((-v[0], key[2]) for key, v in want.items() if key[:2] == (r.g, r.k)))
         assert (-r.tf, r.term) == ranked[r["rank"] - 1]
+
+
+def test_letter_runs_and_long_numbers_stay_whole(spark):
+    number = ",".join(["123"] * 14)
+    cases = {"T.Thomas": ["T", ".", "Thomas"], "o.on o.o": ["o", ".", "on", "o.o"], "a@b.comé": ["a", "@b", ".", "comé"], "a@b.com": ["a@b.com"],
+             f"{number}, then 1,000.50": [number, ",", "then", "1,000.50"]}
+    df = spark.createDataFrame([(t,) for t in cases], "tweet string")
+    assert {r.tweet: r.tokens for r in df.select("tweet", tokenize(F.col("tweet")).alias("tokens")).collect()} == cases
