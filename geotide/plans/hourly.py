@@ -8,6 +8,7 @@ November 2016.  Every fitted quantity (codes, means, forest) is learned on the t
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import evaluate, regions as region_ops
-from ..operators.keys import dense_ids
+from ..operators.factors import nonnegative_factorization
 from ..session import shared_dir, table_root
 from ..sources.tables import files_tag, hadoop_path, read_table, write_and_read, write_table
 from .regions import next_hour_labels_of, precinct_hour_stats_of, precinct_points
@@ -362,27 +363,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def nonnegative_factors(spark: SparkSession, data_dir: str, rank: int = 5) -> DataFrame:
-    """Five non-negative factors of the precinct-hour tf-idf weights (alternating least squares).
+    """Five non-negative factors of the precinct-hour tf-idf weights: ``precinct, hour, factors``.
 
-    Weights count as how sure a preference is, so that absent terms, the zeros, are fitted as well.
-
-    Rows are precinct-hours and columns terms, numbered densely by a distributed two-level rank.
-    Output: one row per precinct-hour with its ``factors`` (array of ``rank`` non-negative doubles).
-    """
-    from pyspark.ml.recommendation import ALS
+    Terms that a precinct-hour lacks weigh zero and are fitted as well."""
     from .text import grouped_tfidf
-    # Written once: the key numberings and the ratings all read it, and ALS iterates over it.
-    root = table_root(spark, "nonnegative_factors", data_dir)
-    weights = write_and_read(grouped_tfidf(spark, data_dir).select("precinct", "hour", "term", "weight"),
-                             f"{root}/weights")
-    groups = dense_ids(weights, ["precinct", "hour"], "gid")
-    vocab = dense_ids(weights, ["term"], "tid")
-    data = weights.join(groups, ["precinct", "hour"]).join(vocab, "term").persist()
-    als = ALS(rank=rank, nonnegative=True, userCol="gid", itemCol="tid", ratingCol="weight", seed=0, maxIter=10,
-              regParam=0.01, implicitPrefs=True, coldStartStrategy="drop")
-    model = als.fit(data)
-    return model.userFactors.join(groups, model.userFactors["id"] == groups["gid"]).select(
-        "precinct", "hour", F.col("features").alias("factors"))
+    root = f"{table_root(spark, 'nonnegative_factors', data_dir)}/{uuid.uuid4().hex[:12]}"
+    weights = write_and_read(grouped_tfidf(spark, data_dir).select("precinct", "hour", "term", "weight"), f"{root}/weights")
+    groups, _ = nonnegative_factorization(weights, ["precinct", "hour"], ["term"], "weight", root, rank)
+    return groups.select("precinct", "hour", F.array(*(f"f{k}" for k in range(rank))).alias("factors"))
 
 
 # --------------------------------------------------------------------------- SQL statements
