@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
@@ -19,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.calendar import epoch_bounds
 from ..operators import evaluate, regions as region_ops
 from ..operators.factors import nonnegative_factorization
 from ..session import shared_dir, table_root
@@ -26,6 +29,7 @@ from ..sources.tables import files_tag, hadoop_path, read_table, write_and_read,
 from .regions import next_hour_labels_of, precinct_hour_stats_of, precinct_points
 from .text import terms
 
+INPUTS = ("posts", "precincts", "lexicon", "complaints")
 TRAIN_MONTHS = ((2016, 8), (2016, 9))
 TEST_MONTHS = ((2016, 11),)
 CATEGORICAL = ("precinct", "dayofweek", "month", "hour_of_day")
@@ -58,8 +62,18 @@ def feature_frame_of(stats: DataFrame, labels: DataFrame) -> DataFrame:
         crime.alias("next_hour_crime"), F.when(crime > 0, 1).otherwise(0).alias("label"))
 
 
-def _hourly_inputs(spark, data_dir):
-    rows = precinct_points(spark, data_dir, columns=("post_id", "epoch_s", "tweet", "rtwts", "fvrts"))
+def _in_frame_months(epoch_s: str) -> F.Column:
+    """Times in the months of the frame, as ranges that reach the scan."""
+    spans = [epoch_bounds(dt.date(y, m, 1), dt.date(y + m // 12, m % 12 + 1, 1)) for y, m in TRAIN_MONTHS + TEST_MONTHS]
+    return reduce(or_, ((F.col(epoch_s) >= start) & (F.col(epoch_s) < end) for start, end in spans))
+
+
+def _hourly_inputs(spark, data_dir, written: bool = False):
+    """(messages in precincts, statistics, labels) of the frame's months; ``written`` for inputs that are read again and again."""
+    rows = precinct_points(spark, data_dir, columns=("post_id", "epoch_s", "tweet", "rtwts", "fvrts"), where=_in_frame_months("epoch_s"))
+    if written:
+        shared_dir(spark)
+        rows = rows.checkpoint()
     stats = precinct_hour_stats_of(rows, read_table(spark, data_dir, "lexicon"))
     tiles = region_ops.regions_from_rings(read_table(spark, data_dir, "precincts"), "precinct")
     labels = next_hour_labels_of(read_table(spark, data_dir, "complaints"), tiles)
@@ -189,8 +203,8 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result is checkpointed to the shared checkpoint folder: the six fold fits and the final fit
     all read it, and cutting the lineage there keeps each of their plans small."""
-    rows, stats, labels = _hourly_inputs(spark, data_dir)
-    frame = feature_frame_of(stats, labels)
+    rows, stats, labels = _hourly_inputs(spark, data_dir, written=True)
+    frame = feature_frame_of(stats, labels).checkpoint()
     frame = apply_means(apply_codes(frame, fit_codes(frame)))
     topics_df = region_topics_of(rows.select("post_id", "epoch_s", "tweet", "precinct"), read_table(spark, data_dir, "posts"))
     frame = frame.join(topics_df, ["precinct", "hour"], "left")
@@ -199,8 +213,7 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     test = frame.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
     both = train.unionByName(test)
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(both)
-    shared_dir(spark)
-    return assembled.checkpoint(eager=True)
+    return assembled.checkpoint()
 
 
 def forest(max_depth: int | None = 3, min_leaf: int = 100) -> RandomForestClassifier:
@@ -251,6 +264,10 @@ def cv_accuracy(preds: DataFrame) -> DataFrame:
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten largest mean impurity importances of the unlimited-depth forest over the six folds."""
     _, models = held_out_predictions(model_rows(spark, data_dir), forest(max_depth=None, min_leaf=1))
+    return largest_importances(spark, models)
+
+
+def largest_importances(spark: SparkSession, models: list) -> DataFrame:
     values = [[float(v) for v in m.featureImportances.toArray()] for m in models]
     rows = [(name, sum(v[i] for v in values) / len(values)) for i, name in enumerate(FEATURES)]
     table = spark.createDataFrame(rows, "feature string, importance double")
@@ -267,6 +284,10 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of held-out forest probabilities per fold, and the area of their mean curve."""
     preds, _ = held_out_predictions(model_rows(spark, data_dir), forest())
+    return cv_auc(preds)
+
+
+def cv_auc(preds: DataFrame) -> DataFrame:
     points = evaluate.roc_points(preds, "fold", "score", "label")
     sizes = preds.groupBy("fold").agg(F.sum(F.col("label")).cast("bigint").alias("positives"),
                                       F.sum(1 - F.col("label")).cast("bigint").alias("negatives"))
@@ -315,7 +336,7 @@ def hourly_incident_job(spark: SparkSession, data_dir: str, out_dir: str | None
     confusion matrices, ROC areas) and the test forecasts; a rerun replaces them.  A run that was
     stopped part way reuses its model input table when started again over the same input files."""
     root = out_dir or table_root(spark, "hourly_incident_job", data_dir)
-    runs, finished = f"{root}/model_rows/{files_tag(spark, data_dir, ("posts", "precincts", "lexicon", "complaints"))}", 0
+    runs, finished = f"{root}/model_rows/{files_tag(spark, data_dir, INPUTS)}", 0
     while _exists(spark, f"{runs}/finished-{finished}"):
         finished += 1
     inputs = f"{runs}/run-{finished}"
@@ -330,13 +351,9 @@ def hourly_incident_job(spark: SparkSession, data_dir: str, out_dir: str | None
     preds = write_and_read(preds, f"{root}/held_out")
     write_table(cv_accuracy(preds), f"{root}/cv_accuracy")
     write_table(evaluate.confusion_matrix(preds), f"{root}/confusion_matrix")
-    points = evaluate.roc_points(preds, "fold", "score", "label")
-    write_table(evaluate.roc_auc(points), f"{root}/roc_auc")
+    write_table(cv_auc(preds), f"{root}/roc_auc")
     _, models = held_out_predictions(data, forest(max_depth=None, min_leaf=1))
-    values = [[float(v) for v in m.featureImportances.toArray()] for m in models]
-    imp = spark.createDataFrame([(n, sum(v[i] for v in values) / len(values)) for i, n in enumerate(FEATURES)],
-                                "feature string, importance double")
-    write_table(imp, f"{root}/importances")
+    write_table(largest_importances(spark, models), f"{root}/importances")
     train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
     model = forest().fit(train)
     p1 = positive_probability()

@@ -3,7 +3,7 @@ sentiment, and per-precinct-hour text, statistics and next-hour incident labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import date_time_to_timestamp, hour_floor, parse_mdy
@@ -15,9 +15,10 @@ def _precinct_tiles(spark, data_dir):
     return regions.regions_from_rings(read_table(spark, data_dir, "precincts"), "precinct")
 
 
-def precinct_points(spark: SparkSession, data_dir: str, columns=("post_id", "epoch_s")) -> DataFrame:
-    """(posts row, precinct) pairs with the message point strictly inside the precinct."""
-    posts = spread(read_table(spark, data_dir, "posts").select(*columns, "lon", "lat"))
+def precinct_points(spark: SparkSession, data_dir: str, columns=("post_id", "epoch_s"), where: Column | None = None) -> DataFrame:
+    """(posts row, precinct) pairs with the message point strictly inside the precinct, of rows that meet ``where``."""
+    posts = read_table(spark, data_dir, "posts")
+    posts = spread((posts if where is None else posts.filter(where)).select(*columns, "lon", "lat"))
     joined = regions.region_join(posts, _precinct_tiles(spark, data_dir), predicate="within")
     return joined.withColumnRenamed("region_id", "precinct")
 
