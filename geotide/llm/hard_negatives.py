@@ -1,13 +1,15 @@
 """Hard negatives: for an anchor and one of its nearest neighbours of equal label, the closest rows of other labels.
 
 Vectors are scaled to whole numbers, so scores are exact and ties are real.  Anchors are compared with every row,
-block by block, but most pairs are settled by short codes:
+block by block, first by short codes:
 
 * vectors are rotated (random signs, then a Hadamard transform), and a row's code is one sign bit per component.
   Stored with it is its alignment: the length of the vector's part along its code, and of the rest;
 * an anchor is rounded to four bits per component, so its product with a code is a few population counts;
 * by the Cauchy-Schwarz inequality the rest adds no more than the product of both rests, which gives an interval
-  that surely holds the score.  Only pairs whose interval reaches the scores still wanted are multiplied out.
+  that surely holds the score.  Only pairs whose interval reaches the scores still wanted are multiplied out.  Sure
+  intervals are wide, so this saves work where the best scores are high, as with tight groups of vectors, and little
+  where even close vectors differ much.
 
 A task keeps the best rows of each anchor while it reads its share of the table, so it emits a few rows per anchor.
 """
