@@ -1,8 +1,8 @@
 """Classifier evaluation as relational operators: ROC points, trapezoid AUC, mean ROC on a fixed
 false-positive grid, confusion matrices, and balanced cross-validation folds.
 
-Scores are first aggregated to one row per (fold, distinct score), so every window below runs over
-a fold's distinct scores, not its rows.
+Scores are first aggregated to one row per (fold, distinct score).  Sums along a fold's scores are taken range
+by range (:mod:`geotide.operators.running`), so a fold with very many distinct scores is not one task.
 """
 
 from __future__ import annotations
@@ -10,82 +10,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .running import sums_below
+
 GRID_POINTS = 100
+#: Consecutive points of a curve that are compared with their neighbours in one group.
+BLOCK_POINTS = 100_000
 
 
-def roc_points(scored: DataFrame, fold: str = "fold", score: str = "score", label: str = "label") -> DataFrame:
+def roc_points(scored: DataFrame, fold: str = "fold", score: str = "score", label: str = "label",
+               ranges: int | None = None) -> DataFrame:
     """Per fold with positives and negatives: point 0 (threshold null, tp = fp = 0) and one point
     per distinct score in descending order with cumulative tp/fp of rows scoring at least it."""
     per_score = (scored.groupBy(fold, score)
-                 .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
-                      F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg")))
-    w = Window.partitionBy(fold).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = Window.partitionBy(fold)
-    curve = per_score.select(
-        fold, F.col(score).cast("double").alias("threshold"),
-        F.sum("pos").over(w).cast("bigint").alias("tp"), F.sum("neg").over(w).cast("bigint").alias("fp"),
-        F.sum("pos").over(totals).alias("P"), F.sum("neg").over(totals).alias("N"),
-        F.row_number().over(Window.partitionBy(fold).orderBy(F.desc(score))).alias("point"))
-    origin = curve.filter(F.col("point") == 1).select(
-        fold, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
-        F.lit(0).cast("bigint").alias("fp"), "P", "N", F.lit(0).alias("point"))
-    both = curve.unionByName(origin).filter((F.col("P") > 0) & (F.col("N") > 0))
-    return both.select(F.col(fold).cast("int").alias("fold"), F.col("point").cast("int").alias("point"),
-                       "threshold", "tp", "fp", (F.col("tp") / F.col("P")).alias("tpr"),
-                       (F.col("fp") / F.col("N")).alias("fpr"))
-
-
-def roc_auc(points: DataFrame, scored: DataFrame | None = None, fold: str = "fold", label: str = "label") -> DataFrame:
+                 .agg(F.count_if(F.col(label) == 1).alias("pos"),
+                      (F.count(F.lit(1)) - F.count_if(F.col(label) == 1)).alias("neg"), F.lit(1).alias("n")))
+    sums = sums_below(per_score, fold, score, ["pos", "neg", "n"], ranges).filter("pos_total > 0 AND neg_total > 0")
+    threshold = F.col(score).cast("double")
+    reached = F.struct((F.col("n_total") - F.col("n_below")).alias("point"), threshold.alias("threshold"),
+                       (F.col("pos_total") - F.col("pos_below")).alias("tp"), (F.col("neg_total") - F.col("neg_below")).alias("fp"))
+    origin = F.struct(F.lit(0).cast("bigint").alias("point"), F.lit(None).cast("double").alias("threshold"),
+                      F.lit(0).cast("bigint").alias("tp"), F.lit(0).cast("bigint").alias("fp"))
+    lowest = F.col("n_below") == 0
+    points = sums.select(fold, "pos_total", "neg_total", F.inline(F.when(lowest, F.array(origin, reached)).otherwise(F.array(reached))))
+    return points.select(F.col(fold).cast("int").alias("fold"), F.col("point").cast("int").alias("point"), "threshold", "tp", "fp",
+                         (F.col("tp") / F.col("pos_total")).alias("tpr"), (F.col("fp") / F.col("neg_total")).alias("fpr"))
+
+
+def segments(points: DataFrame, block: int = BLOCK_POINTS) -> DataFrame:
+    """``points`` with ``tpr0, fpr0`` of the point before (null for the first).
+
+    Neighbours are looked up within blocks of ``block`` points; the last point of a block is also dealt to the
+    next one, as the neighbour of its first point."""
+    own = F.floor(F.col("point") / block)
+    ends_block = F.col("point") % block == block - 1
+    dealt = points.withColumn("_block", F.explode(F.when(ends_block, F.array(own, own + 1)).otherwise(F.array(own))))
+    before = Window.partitionBy("fold", "_block").orderBy("point")
+    return (dealt.withColumns({f"{c}0": F.lag(c).over(before) for c in ("tpr", "fpr")})
+            .filter(F.col("_block") == own).drop("_block"))
+
+
+def roc_auc(points: DataFrame, block: int = BLOCK_POINTS) -> DataFrame:
     """Trapezoid area per fold over consecutive points; positives and negatives from the last point."""
-    w = Window.partitionBy("fold").orderBy("point")
-    seg = points.select("fold", "point", "tp", "fp", "tpr", "fpr",
-                        F.lag("tpr").over(w).alias("tpr0"), F.lag("fpr").over(w).alias("fpr0"))
-    area = F.sum(F.when(F.col("fpr0").isNotNull(),
-                        (F.col("fpr") - F.col("fpr0")) * (F.col("tpr") + F.col("tpr0")) / 2.0).otherwise(0.0))
-    return seg.groupBy("fold").agg(F.max("tp").alias("positives"), F.max("fp").alias("negatives"),
-                                   area.alias("auc"))
+    area = (F.col("fpr") - F.col("fpr0")) * (F.col("tpr") + F.col("tpr0")) / 2.0
+    return segments(points, block).groupBy("fold").agg(
+        F.max("tp").alias("positives"), F.max("fp").alias("negatives"), F.sum(F.coalesce(area, F.lit(0.0))).alias("auc"))
 
 
-def ranking_quality(scored: DataFrame, by: str, score: str = "score", label: str = "label") -> DataFrame:
+def ranking_quality(scored: DataFrame, by: str, score: str = "score", label: str = "label",
+                    ranges: int | None = None) -> DataFrame:
     """``by, positives, negatives, auc``: chance that a positive row scores above a negative one, equal scores counting half.
 
-    Null without rows of both labels.  The window runs over the distinct scores of each ``by``."""
+    Null without rows of both labels."""
     counts = scored.groupBy(by, score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    below = F.sum("neg").over(Window.partitionBy(by).orderBy(score)) - F.col("neg") / 2
-    sums = counts.withColumn("won", F.col("pos") * below).groupBy(by).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("won").alias("won"))
+    won = F.col("pos") * (F.col("neg_below") + F.col("neg") / 2)
+    sums = sums_below(counts, by, score, ["neg"], ranges).groupBy(by).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(won).alias("won"))
     pairs = F.col("positives").cast("double") * F.col("negatives")
     return sums.select(by, "positives", "negatives", F.when(pairs > 0, F.col("won") / pairs).alias("auc"))
 
 
-def interpolated_tpr(points: DataFrame, grid_points: int = GRID_POINTS) -> DataFrame:
+def interpolated_tpr(points: DataFrame, grid_points: int = GRID_POINTS, block: int = BLOCK_POINTS) -> DataFrame:
     """tpr of each fold's curve at x_i = i / (grid_points - 1), by linear interpolation between the
     last point with fpr <= x and the point after it; tpr at x_0 is set to 0.
 
-    An as-of lookup without a join: grid rows are merged into the fold's point sequence and
-    windows pick the last point at or before each grid row and the first point after it.
-    """
-    folds = points.select("fold").distinct()
-    grid = folds.select("fold", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("i"))
-    grid = grid.select("fold", "i", (F.col("i") / F.lit(float(grid_points - 1))).alias("x"))
-    pts = points.select("fold", F.col("fpr").alias("x"), F.lit(None).cast("int").alias("i"),
-                        "point", "fpr", "tpr")
-    merged = pts.unionByName(grid.select("fold", "x", "i", F.lit(None).cast("int").alias("point"),
-                                         F.lit(None).cast("double").alias("fpr"),
-                                         F.lit(None).cast("double").alias("tpr")))
-    # Points at the same x sort before the grid row, in point order, so "last point with fpr <= x"
-    # is the one with the highest tpr among ties.
-    order = [F.col("x"), F.col("i").isNotNull(), F.col("point")]
-    before = Window.partitionBy("fold").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.partitionBy("fold").orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    look = merged.select(
-        "fold", "i", "x",
-        F.last("fpr", ignorenulls=True).over(before).alias("f0"), F.last("tpr", ignorenulls=True).over(before).alias("t0"),
-        F.first("fpr", ignorenulls=True).over(after).alias("f1"), F.first("tpr", ignorenulls=True).over(after).alias("t1"))
-    look = look.filter(F.col("i").isNotNull())
-    lerp = F.when(F.col("f1").isNull() | (F.col("f1") == F.col("f0")), F.col("t0")).otherwise(
-        F.col("t0") + (F.col("x") - F.col("f0")) * (F.col("t1") - F.col("t0")) / (F.col("f1") - F.col("f0")))
-    return look.select("fold", "i", "x", F.when(F.col("i") == 0, 0.0).otherwise(lerp).alias("tpr"))
+    Each pair of neighbouring points gives the grid values between them, so nothing is joined or sorted
+    beyond the pairs.  Curves end at (1, 1), which is the value at the last x."""
+    last = grid_points - 1
+    f0, f1, t0, t1 = (F.col(c) for c in ("fpr0", "fpr", "tpr0", "tpr"))
+    near = F.sequence(F.floor(f0 * last).cast("int"), F.ceil(f1 * last).cast("int"))
+    pairs = segments(points, block).filter(f1 > f0)
+    inner = pairs.select("fold", "fpr0", "fpr", "tpr0", "tpr", F.explode(near).alias("i")).withColumn("x", F.col("i") / F.lit(float(last)))
+    inner = inner.filter((F.col("x") >= f0) & (F.col("x") < f1)).select(
+        "fold", "i", "x", F.when(F.col("i") == 0, 0.0).otherwise(t0 + (F.col("x") - f0) * (t1 - t0) / (f1 - f0)).alias("tpr"))
+    ends = points.filter(F.col("point") == 0).select("fold", F.lit(last).alias("i"), F.lit(1.0).alias("x"), F.lit(1.0).alias("tpr"))
+    return inner.unionByName(ends)
 
 
 def mean_roc(points: DataFrame, grid_points: int = GRID_POINTS) -> DataFrame:

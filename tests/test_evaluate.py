@@ -1,6 +1,12 @@
+import math
 import random
 
-from geotide.operators.evaluate import confusion_matrix, mean_roc, roc_auc, roc_points, stratified_folds, ranking_quality
+import pytest
+
+from compare import rows_of_spark
+from geotide.operators.evaluate import (confusion_matrix, interpolated_tpr, mean_roc, ranking_quality, roc_auc, roc_points,
+                                        stratified_folds)
+from geotide.operators.running import sums_below
 
 
 def _brute_auc(rows):
@@ -55,3 +61,33 @@ def test_ranking_quality_counts_ties_half(spark):
     rows = [("a", 0.9, 1), ("a", 0.5, 1), ("a", 0.5, 0), ("a", 0.5, 0), ("a", 0.1, 0), ("b", 0.3, 0), ("c", 0.3, 1), ("c", 0.2, 1)]
     got = {r.day: (r.positives, r.negatives, r.auc) for r in ranking_quality(spark.createDataFrame(rows, "day string, score double, label int"), "day").collect()}
     assert got == {"a": (2, 3, (3 + 2) / 6), "b": (0, 1, None), "c": (2, 0, None)}
+
+
+@pytest.mark.parametrize("ranges", [1, 50])
+def test_sums_below_equal_a_plain_loop(spark, ranges):
+    rnd = random.Random(5)
+    numbers = [None, float("nan"), float("-inf"), *{rnd.choice([rnd.random(), rnd.randint(-5, 5) * 1.0]) for _ in range(300)}]
+    rows = [(group, n, rnd.randint(0, 9)) for group in ("a", "b", None) for n in numbers if group != "b" or rnd.random() < 0.1]
+    got = {(r.g, str(r.n)): (r.v_below, r.v_total)
+           for r in sums_below(spark.createDataFrame(rows, "g string, n double, v int"), "g", "n", ["v"], ranges).collect()}
+    def rank(n):
+        return (0, 0) if n is None else (2, 0) if math.isnan(n) else (1, n)
+    assert got == {(g, str(n)): (sum(v for h, m, v in rows if h == g and rank(m) < rank(n)), sum(v for h, _, v in rows if h == g))
+                   for g, n, _ in rows}
+
+
+def test_curves_do_not_depend_on_ranges_and_blocks(spark):
+    rnd = random.Random(7)
+    rows = [(f, round(rnd.random(), 2 + f), int(rnd.random() < 0.3)) for f in range(2) for _ in range(400)]
+    df = spark.createDataFrame(rows, "fold int, score double, label int")
+    whole, cut = roc_points(df, ranges=1), roc_points(df, ranges=50)
+    assert rows_of_spark(whole) == rows_of_spark(cut)
+    assert rows_of_spark(roc_auc(whole)) == rows_of_spark(roc_auc(cut, block=7))
+    assert rows_of_spark(ranking_quality(df, "fold", ranges=1)) == rows_of_spark(ranking_quality(df, "fold", ranges=50))
+    values = {(r.fold, r.i): r.tpr for r in interpolated_tpr(cut, 11, block=7).collect()}
+    assert len(values) == 22
+    for fold in (0, 1):
+        curve = sorted((r.point, r.fpr, r.tpr) for r in whole.collect() if r.fold == fold)
+        for i in range(1, 10):
+            (_, f0, t0), (_, f1, t1) = next(pair for pair in zip(curve, curve[1:]) if pair[0][1] <= i / 10 < pair[1][1])
+            assert values[fold, i] == pytest.approx(t0 + (i / 10 - f0) * (t1 - t0) / (f1 - f0))
