@@ -5,8 +5,9 @@ depend on arrival (the newest collection for messages; for complaints every copy
 The pick is a ``max`` over a struct of the ordering fields and the row, an aggregate that combines
 map-side, so a key delivered very many times is reduced before the shuffle.  Because the pick is
 associative and commutative, any split of the input into batches, in any order, gives the same
-final table.  Each merge writes a new table version and the newest complete version is current.
-Merged batches are recorded by a fingerprint of their rows, so a rerun merges whatever is new or changed.
+final table.  The tables are split by key (:mod:`geotide.sources.keyed_table`), and a merge rewrites only the
+buckets that its batch touches.  Merged batches are recorded by a fingerprint of their rows, so a rerun merges
+whatever is new or changed.
 """
 
 from __future__ import annotations
@@ -16,37 +17,13 @@ from pyspark.sql import functions as F
 
 from ..session import table_root
 from ..sources import complaints as complaint_src
+from ..sources.keyed_table import KeyedTable
 from ..sources.tables import hadoop_path, read_table
 
 POST_COLUMNS = ("post_id", "epoch_s", "postal_code", "lon", "lat", "tweet", "user_id", "application", "source",
                 "rtwts", "fvrts", "collected_at")
 
 
-def _versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Version folders by number, half-written ones included."""
-    base, fs = hadoop_path(spark, root)
-    paths = [status.getPath() for status in fs.listStatus(base)] if fs.exists(base) else []
-    return {int(p.getName()[2:]): p.toString() for p in paths if p.getName().startswith("v=")}
-
-
-def _version_paths(spark: SparkSession, root: str) -> list[str]:
-    """Complete versions, oldest first."""
-    def complete(path: str) -> bool:
-        marker, fs = hadoop_path(spark, f"{path}/_SUCCESS")
-        return fs.exists(marker)
-    return [path for _, path in sorted(_versions(spark, root).items()) if complete(path)]
-
-
-def _write_version(df: DataFrame, root: str) -> None:
-    number = max(_versions(df.sparkSession, root), default=0) + 1
-    df.write.parquet(f"{root}/v={number}")
-
-
-def current_version(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _version_paths(spark, root)
-    return spark.read.parquet(versions[-1]) if versions else None
-
-
 def _pick_latest(rows: DataFrame, key: str, order: list[Column], columns) -> DataFrame:
     """One row per ``key``: the greatest ``order`` (nulls lowest, as in struct ordering)."""
     ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
@@ -54,21 +31,14 @@ def _pick_latest(rows: DataFrame, key: str, order: list[Column], columns) -> Dat
     return rows.groupBy(key).agg(F.max(ranked).alias("_m")).select("_m.row.*")
 
 
-def merge_latest_posts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of posts: per post_id the newest ``collected_at``, then most reshares, then
-    most likes.  Rows without post_id are left out."""
-    rows = batch.filter(F.col("post_id").isNotNull()).select(*POST_COLUMNS)
-    if current is not None:
-        rows = current.select(*POST_COLUMNS).unionByName(rows)
-    return _pick_latest(rows, "post_id", [F.col("collected_at"), F.col("rtwts"), F.col("fvrts")], POST_COLUMNS)
+def latest_posts(rows: DataFrame) -> DataFrame:
+    """Per post_id the row of the newest ``collected_at``, then most reshares, then most likes."""
+    return _pick_latest(rows, "post_id", [F.col("collected_at"), F.col("rtwts"), F.col("fvrts")], rows.columns)
 
 
-def merge_incidents(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of typed incidents by complaint number (copies carry identical values)."""
-    rows = batch
-    if current is not None:
-        rows = current.select(*batch.columns).unionByName(batch)
-    return _pick_latest(rows, "cmplnt_num", [F.col("cmplnt_num")], batch.columns)
+def one_per_complaint(rows: DataFrame) -> DataFrame:
+    """One of the equal copies of each complaint."""
+    return _pick_latest(rows, "cmplnt_num", [F.col("cmplnt_num")], rows.columns)
 
 
 def _fingerprint(batch: DataFrame) -> str:
@@ -78,17 +48,11 @@ def _fingerprint(batch: DataFrame) -> str:
     return "_".join(str(v or 0) for v in batch.agg(F.count(F.lit(1)), *sums).first())
 
 
-def apply_batches(spark: SparkSession, root: str, batches: list[DataFrame], merge) -> DataFrame:
-    """Merge each batch that was not merged before into the newest complete version, written as the next one.
-
-    A batch is recorded once its version is complete.  A run stopped in between merges it again, which
-    changes nothing; a half-written version has no ``_SUCCESS`` marker and is ignored."""
+def apply_batches(table: KeyedTable, batches: list[DataFrame]) -> DataFrame:
+    """The table's rows after merging each batch that was not merged before."""
     for batch in batches:
-        merged, fs = hadoop_path(spark, f"{root}/merged/{_fingerprint(batch)}")
-        if not fs.exists(merged):
-            _write_version(merge(current_version(spark, root), batch), root)
-            fs.mkdirs(merged)
-    return current_version(spark, root)
+        table.merge(batch, _fingerprint(batch))
+    return table.rows()
 
 
 def _batch_edges(df: DataFrame, col: str, batches: int, root: str) -> list:
@@ -96,13 +60,13 @@ def _batch_edges(df: DataFrame, col: str, batches: int, root: str) -> list:
 
     They are stored under ``root`` and used again, so that rows merged earlier stay in the same batches."""
     spark = df.sparkSession
-    stored = current_version(spark, f"{root}/edges")
-    if stored is not None:
-        return [r.edge for r in stored.orderBy("edge").collect()]
+    written, fs = hadoop_path(spark, f"{root}/edges/_SUCCESS")
+    if fs.exists(written):
+        return [r.edge for r in spark.read.parquet(f"{root}/edges").orderBy("edge").collect()]
     probs = [i / batches for i in range(1, batches)]
     edges = df.select(F.col(col).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001)
     if edges:
-        _write_version(spark.createDataFrame([(e,) for e in edges], "edge double"), f"{root}/edges")
+        spark.createDataFrame([(e,) for e in edges], "edge double").write.mode("overwrite").parquet(f"{root}/edges")
     return edges
 
 
@@ -127,8 +91,8 @@ def posts_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 6, ou
     root = f"{out_dir or table_root(spark, 'posts_latest_upsert', data_dir)}/posts_{batches}"
     posts = read_table(spark, data_dir, "posts")
     parts = _range_batches(posts.withColumn("_t", F.unix_micros("collected_at")), "_t", batches, root)
-    result = apply_batches(spark, root, [p.drop("_t") for p in parts], merge_latest_posts)
-    return result.select(*POST_COLUMNS)
+    table = KeyedTable(spark, root, "post_id", posts.select(*POST_COLUMNS).schema, latest_posts)
+    return apply_batches(table, [p.drop("_t") for p in parts])
 
 
 def incidents_upsert(spark: SparkSession, data_dir: str, batches: int = 4, out_dir: str | None = None) -> DataFrame:
@@ -138,9 +102,9 @@ def incidents_upsert(spark: SparkSession, data_dir: str, batches: int = 4, out_d
     typed = complaint_src.type_complaints(complaints.select(
         "cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm", "cmplnt_to_dt", "cmplnt_to_tm", "rpt_dt", "ofns_desc",
         "law_cat_cd", "addr_pct_cd", "latitude", "longitude"))
-    table = f"{root}/incidents_{batches}"
-    parts = _range_batches(typed, "cmplnt_num", batches, table)
-    result = apply_batches(spark, table, parts, merge_incidents)
+    folder = f"{root}/incidents_{batches}"
+    parts = _range_batches(typed, "cmplnt_num", batches, folder)
+    result = apply_batches(KeyedTable(spark, folder, "cmplnt_num", typed.schema, one_per_complaint), parts)
     complaint_src.quarantined(result).write.mode("overwrite").parquet(f"{root}/quarantine_{batches}")
     return result.select(*complaint_src.INCIDENT_COLUMNS)
 

@@ -1,5 +1,7 @@
 """Keyed merges over input that grows between runs."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ def test_posts_that_came_since_the_last_run_are_merged(spark, sf_tiny, grown, tm
     out = f"{tmp_path}/out"
     upsert.posts_latest_upsert(spark, grown("posts", "post_id", 3), batches=3, out_dir=out)
     again = upsert.posts_latest_upsert(spark, grown("posts", "post_id", 10), batches=3, out_dir=out)
-    whole = upsert.merge_latest_posts(None, spark.read.parquet(f"{sf_tiny}/posts.parquet"))
+    whole = upsert.latest_posts(spark.read.parquet(f"{sf_tiny}/posts.parquet").filter("post_id IS NOT NULL"))
     assert again.count() == whole.count()
     assert rows_of_spark(again.select("post_id", "collected_at")) == rows_of_spark(whole.select("post_id", "collected_at"))
-    versions = upsert._version_paths(spark, f"{out}/posts_3")
+    written = sorted(Path(out).rglob("*.parquet"))
     upsert.posts_latest_upsert(spark, str(tmp_path), batches=3, out_dir=out)
-    assert upsert._version_paths(spark, f"{out}/posts_3") == versions
+    assert sorted(Path(out).rglob("*.parquet")) == written
 
 
 def test_posts_without_a_collection_time_are_kept(spark, sf_tiny, tmp_path):
