@@ -3,18 +3,20 @@
 Words are maximal runs of Unicode letters, lower-cased; every occurrence counts.  A text with no
 lexicon word has null polarity.
 
-Two plans give the same numbers.  For a word list of bounded size (checked by counting) the list
-becomes a literal map in the query plan and polarity is a per-row expression: no join and no
-shuffle however large the message table is.  A longer list is joined instead: distinct texts are
+Two plans give the same numbers.  A word list of bounded size (checked by counting) becomes a hash table in
+the query plan, and polarity is a per-row expression: no join and no shuffle however large the message table
+is, at about the same cost for short and long lists.  A longer list is joined instead: distinct texts are
 split into words, joined to the list and averaged per text.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest word list embedded in the plan as a literal map.
+#: Largest word list embedded in the plan.
 MAX_INLINE_TERMS = 200_000
 
 
@@ -23,35 +25,34 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), 1)
 
 
-def lexicon_map(lexicon: DataFrame) -> Column | None:
-    """Literal ``map<term, polarity>`` of a word list with at most ``MAX_INLINE_TERMS`` entries,
-    or None when the list is longer."""
-    if lexicon.count() > MAX_INLINE_TERMS:
-        return None
-    pairs = lexicon.select("term", "polarity").collect()
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    keys = F.array(*[F.lit(r["term"]) for r in pairs])
-    vals = F.array(*[F.lit(float(r["polarity"])) for r in pairs])
-    return F.map_from_arrays(keys, vals)
-
-
-def _inline_scores(text: Column, lex: Column) -> tuple[Column, Column]:
-    hits = F.filter(F.transform(words(text), lambda w: F.element_at(lex, w)), lambda p: p.isNotNull())
-    matches = F.size(hits).cast("bigint")
-    total = F.aggregate(hits, F.lit(0.0), lambda acc, p: acc + p)
-    polarity = F.when(matches > 0, total / matches)
-    return matches, polarity
-
-
-def text_sentiment(texts: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``matches`` and ``polarity`` to each row of ``texts``."""
-    lex = lexicon_map(lexicon)
-    if lex is not None:
-        matches, polarity = _inline_scores(F.col(text_col), lex)
-        return texts.withColumn("matches", matches).withColumn("polarity", polarity)
-    scores = distinct_text_sentiment(texts.select(text_col).distinct(), text_col, lexicon)
-    return texts.join(scores, text_col, "left")
+def _slot(word: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(slots)).cast("int")
+
+
+def lexicon_slots(lexicon: DataFrame, terms: int) -> tuple[Column, int]:
+    """A constant ``array<map<term, polarity>>`` and its length: each term is in the map at its hash.
+
+    Maps are searched from end to end, so there are as many of them as terms."""
+    slots = max(terms, 1)
+    maps: list[dict[str, float]] = [{} for _ in range(slots)]
+    for row in lexicon.select(_slot(F.col("term"), slots).alias("slot"), "term", "polarity").collect():
+        maps[row.slot][row.term] = float(row.polarity)
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,double>>"), slots
+
+
+def text_sentiment(texts: DataFrame, text_col: str, lexicon: DataFrame, max_inline: int = MAX_INLINE_TERMS) -> DataFrame:
+    """Add ``matches`` and ``polarity`` to each row of ``texts``.  Terms without a polarity match nothing."""
+    lexicon = lexicon.select("term", "polarity").dropna()
+    terms = lexicon.count()
+    if terms > max_inline:
+        scores = distinct_text_sentiment(texts.select(text_col).distinct(), text_col, lexicon).withColumnRenamed(text_col, "_text")
+        return texts.join(scores, F.col(text_col).eqNullSafe(F.col("_text")), "left").drop("_text")
+    table, slots = lexicon_slots(lexicon, terms)
+    hits = F.filter(F.transform(words(F.col(text_col)), lambda w: F.get(table, _slot(w, slots))[w]), lambda p: p.isNotNull())
+    sums = F.aggregate(hits, F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("total")),
+                       lambda acc, p: F.struct((acc["n"] + 1).alias("n"), (acc["total"] + p).alias("total")))
+    return (texts.withColumn("_sums", sums).withColumn("matches", F.coalesce("_sums.n", F.lit(0)).cast("bigint"))
+            .withColumn("polarity", F.when(F.col("_sums.n") > 0, F.col("_sums.total") / F.col("_sums.n"))).drop("_sums"))
 
 
 def distinct_text_sentiment(distinct_texts: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:

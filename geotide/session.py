@@ -8,13 +8,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC for all date/time fields, AQE for runtime re-planning
-#: (partition coalescing and skew-join splitting).
+#: (partition coalescing and skew-join splitting), and stream state on disk rather than in memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

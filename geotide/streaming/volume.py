@@ -1,10 +1,10 @@
 """Live message volume per grid cell and UTC hour from the message feed.
 
-Rows arrive in collection order up to 7 days after their event time, and re-collected copies of
-a message arrive later still.  Each post_id is counted once: streaming de-duplication on
-(post_id, event time) keeps its state until the event-time watermark passes, the watermark
-trailing the newest event by more than the longest first-arrival delay.  A copy arriving after
-that is behind the watermark and dropped, which is right because its first copy was counted.
+Rows arrive in collection order, often days after their event time, and re-collected copies of a message
+arrive later still.  Each post_id is counted once, however late its first copy comes: streaming de-duplication
+on (post_id, event time) keeps every id it has seen.  That state grows with the feed; it is spread over the
+executors and, with the session's RocksDB state store, lies on their disks rather than in memory.  Where rows
+are known to come within some delay, ``delay`` bounds the state by a watermark that drops what comes later.
 The hourly counts are an update-mode aggregation whose changed rows are written per micro-batch;
 the current table keeps, per (cell, hour), the row of the newest batch.
 """
@@ -16,26 +16,25 @@ from pyspark.sql import functions as F
 
 from ..functions.grid import CITY_GRID, Grid, cell_index
 
-#: Longest delay between an event and the first collection of its message, plus a margin.
-WATERMARK_DELAY = "8 days"
 
-
-def live_counts(posts: DataFrame, grid: Grid = CITY_GRID, delay: str = WATERMARK_DELAY) -> DataFrame:
+def live_counts(posts: DataFrame, grid: Grid = CITY_GRID, delay: str | None = None) -> DataFrame:
     """Streaming (or batch) distinct messages per (grid_square, hour)."""
-    msgs = (posts.filter(F.col("post_id").isNotNull())
-            .select("post_id", F.timestamp_seconds("epoch_s").alias("event_ts"), "lat", "lon")
-            .withWatermark("event_ts", delay)
-            .dropDuplicates(["post_id", "event_ts"]))
+    msgs = posts.filter(F.col("post_id").isNotNull()).select(
+        "post_id", F.timestamp_seconds("epoch_s").alias("event_ts"), "lat", "lon")
+    if delay:
+        msgs = msgs.withWatermark("event_ts", delay)
+    msgs = msgs.dropDuplicates(["post_id", "event_ts"])
     keyed = msgs.select(cell_index(F.col("lat"), F.col("lon"), grid).alias("grid_square"),
                         F.window("event_ts", "1 hour").alias("w"))
     return keyed.groupBy("grid_square", "w").agg(F.count(F.lit(1)).alias("n"))
 
 
 def start_cell_hour_volume(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 1, grid: Grid = CITY_GRID, available_now: bool = True):
+                           files_per_batch: int = 1, grid: Grid = CITY_GRID, available_now: bool = True,
+                           delay: str | None = None):
     """Start the volume stream over Parquet files landing in ``source_dir``."""
     posts = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    counts = live_counts(posts, grid)
+    counts = live_counts(posts, grid, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.select("grid_square", F.col("w.start").alias("hour"), F.col("n").cast("bigint"))
