@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences of one length with hardly any padding.
 
-Documents longer than a sequence are cut at its length.  The pieces are counted by length, in steps of
-1/256 of a sequence.  All ways to fill a sequence with up to three pieces are listed, and non-negative
+Documents longer than a sequence are cut at its length.  The pieces are counted by length, in at most 256
+equal steps.  All ways to fill a sequence with up to three pieces are listed, and non-negative
 least squares finds how often to use each so that the counts are used up.  What rounding leaves over is
 packed greedily, longest first.  Only the counts, 256 numbers, reach Spark's driver: pieces find their place
 by their rank among pieces of the same length.
@@ -192,10 +192,11 @@ def pack(pieces: DataFrame, order: list[str], window: int = 4096) -> DataFrame:
     ``order`` names columns that tell pieces apart; pieces equal in all of them may swap places.  Columns
     named like the two added ones are replaced.  No pieces give no sequences."""
     step = -(-window // UNITS)
-    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_step", F.ceil(F.col("length") / step))
+    units = window // step  # a piece that needs more steps than these has a sequence to itself
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_step", F.least(F.ceil(F.col("length") / step), F.lit(units)))
                     .withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(RANK_PARTS))), "pieces")
     parts = pieces.groupBy("_step", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    counts = np.zeros(UNITS + 1, np.int64)
+    counts = np.zeros(units + 1, np.int64)
     for length, n in parts.groupBy("_step").agg(F.sum("_n")).collect():  # at most 256 rows
         counts[length] = n
     before = parts.select("_step", "_part", (F.sum("_n").over(

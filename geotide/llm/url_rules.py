@@ -3,7 +3,8 @@
 A rule is a host and a path that ends in a slash; it fits the host and its subdomains where the URL's path
 starts with the rule's.  The list is written once as a file: sorted 64-bit digests, then the full rules.
 Every worker maps the same copy on its machine and finds the digests of a URL's possible rules by binary
-search over whole batches.  A hit counts only if the stored rule is the same string.
+search over whole batches.  A hit counts only if the stored rule is the same string.  The file also tells how
+many host labels and path parts its longest rules have, so that a URL of any length has few possible rules.
 """
 
 from __future__ import annotations
@@ -36,19 +37,22 @@ def url_path(url: str) -> F.Column:
 
 
 def index_bytes(rules: Iterable[tuple[str, str, str]]) -> bytes:
-    """(verdict, host, path) rules as one file: count, digests in order, ends of the rules, rules.
+    """(verdict, host, path) rules as one file: count, most labels, most path parts, digests in order, ends, rules.
 
     Of rules that are equal but for the verdict, block holds."""
     kept: dict[bytes, bytes] = {}
+    labels = parts = 0
     for verdict, host, path in rules:
         if verdict not in ("allow", "block") or not path.endswith("/"):
             raise ValueError(f"not a rule: {verdict} {host}{path}")
         key = f"{host}{path}".encode()
+        labels, parts = max(labels, host.count(".") + 1), max(parts, path.count("/"))
         kept[key] = b"b" if b"b" in (kept.get(key), verdict[:1].encode()) else b"a"
     ordered = sorted((xxhash.xxh64_intdigest(key), verdict + key) for key, verdict in kept.items())
     digests = np.array([d for d, _ in ordered], "<u8")
     ends = np.cumsum([0, *(len(rule) for _, rule in ordered)], dtype="<u8")
-    return np.array([len(ordered)], "<u8").tobytes() + digests.tobytes() + ends.tobytes() + b"".join(r for _, r in ordered)
+    head = np.array([len(ordered), labels, parts], "<u8")
+    return head.tobytes() + digests.tobytes() + ends.tobytes() + b"".join(r for _, r in ordered)
 
 
 class RuleIndex:
@@ -56,9 +60,9 @@ class RuleIndex:
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
-        n = int(data[:8].view("<u8")[0])
-        self._digests, self._ends = data[8:8 + 8 * n].view("<u8"), data[8 + 8 * n:16 + 16 * n].view("<u8")
-        self._rules = data[16 + 16 * n:]
+        n, self.labels, self.parts = data[:24].view("<u8").tolist()
+        self._digests, self._ends = data[24:24 + 8 * n].view("<u8"), data[24 + 8 * n:32 + 16 * n].view("<u8")
+        self._rules = data[32 + 16 * n:]
 
     def find(self, keys: list[bytes]) -> list[str | None]:
         """The verdict of the rule that is exactly each key, if there is one."""
@@ -88,9 +92,9 @@ def _share(spark: SparkSession, data: bytes) -> str:
     return name
 
 
-def candidates(host: str, path: str) -> list[str]:
-    """Every rule that could fit, longest first; of equally long ones, that of the longer host."""
-    labels, parts = host.split("."), path.split("/")
+def candidates(host: str, path: str, most_labels: int, most_parts: int) -> list[str]:
+    """Every rule of so many labels and path parts that could fit, longest first; of equally long ones, that of the longer host."""
+    labels, parts = host.rsplit(".", most_labels), path.split("/", most_parts)
     hosts = [".".join(labels[i:]) for i in range(len(labels))] if host else []
     paths = ["/".join(parts[:i]) + "/" for i in range(1, len(parts))]
     return sorted((h + p for h in hosts for p in paths), key=lambda rule: (-len(rule), -rule.index("/")))
@@ -108,7 +112,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]]) -> DataF
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _index(name)
         for batch in batches:
-            tried = [candidates(h, p) for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
+            tried = [candidates(h, p, index.labels, index.parts)
+                     for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
             distinct = list({rule for rules in tried for rule in rules})
             known = {r: v for r, v in zip(distinct, index.find([r.encode() for r in distinct])) if v}
             found = [next((r for r in rules if r in known), None) for rules in tried]

@@ -98,6 +98,12 @@ def host_and_path(url):
     return host.translate(LOWER), slash + path
 
 
+def longest_rule(host, path, rules):
+    """(rule, verdict) of the longest rule for the host or a domain above it whose path the URL's path starts with."""
+    fits = [(h + p, verdict) for verdict, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return max(fits, key=lambda fit: len(fit[0]), default=(None, "allow"))
+
+
 def hard_negatives(rows, anchors, positives=5, negatives=10):
     """(anchor, positive, rank, negative, their scores) from (id, vector, label) rows, comparing all pairs."""
     usable = {i: ([math.floor(256 * x) for x in v], label) for i, v, label in rows

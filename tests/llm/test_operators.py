@@ -1,7 +1,9 @@
 """The corpus operators on small made-up rows, odd ones included, against plain versions."""
 
 import os
+import random
 
+import numpy as np
 import plain
 import pytest
 from pyspark.sql import functions as F
@@ -56,15 +58,25 @@ def test_similar_documents(docs, width, percent):
     assert got == {i: (n, min(g) if n else i) for i, (g, n) in enumerate(zip(groups, sizes))}
 
 
-def test_packing_places_every_token_once(docs):
-    placed = packing.pack(packing.token_pieces(docs).drop("ids"), ["doc_id", "start"]).collect()
+def test_pieces_hold_the_ids_of_whole_texts(docs):
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    got = {}
+    for r in packing.token_pieces(docs, window=1000).orderBy("doc_id", "start").collect():
+        assert r.length == len(r.ids) // 4 <= 1000
+        got.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert got == {i: [*model.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(TEXTS)}
+
+
+@pytest.mark.parametrize("window", [4096, 4098, 1000, 100, 7])
+def test_packing_places_every_token_once(docs, window):
+    placed = packing.pack(packing.token_pieces(docs, window=window).drop("ids"), ["doc_id", "start"], window).collect()
     assert {r.doc_id for r in placed} == set(range(len(TEXTS)))
     for key, start in (("doc_id", "start"), ("sequence_id", "offset")):
         ends = {}
         for r in sorted(placed, key=lambda r: (r[key], r[start])):
             assert r[start] == ends.get(r[key], 0)
             ends[r[key]] = r[start] + r.length
-        assert key == "doc_id" or max(ends.values()) <= 4096
+        assert key == "doc_id" or max(ends.values()) <= window
 
 
 def test_token_counts(docs):
@@ -89,6 +101,24 @@ def test_url_rules(spark):
                                     (None, "allow"), (None, "allow"), ("net/es/", "block")]
 
 
+def test_the_longest_fitting_rule_decides(spark):
+    rnd = random.Random(4)
+    def made(labels, parts, ends=""):
+        return ".".join(rnd.choices("abc", k=rnd.randint(1, labels))), "/" + "".join(f"{p}/" for p in rnd.choices("xy", k=rnd.randint(0, parts))) + ends
+    rules = list({f"{h}{p}": (rnd.choice(["allow", "block"]), h, p) for h, p in (made(3, 2) for _ in range(40))}.values())
+    urls = [made(5, 5, rnd.choice(["", "x", "xy"])) for _ in range(300)]
+    df = spark.createDataFrame([(f"http://{h}{p}",) for h, p in urls], "url string")
+    got = {(r.host, r.path): (r.rule, r.verdict) for r in url_rules.judge_urls(df, rules).collect()}
+    for (host, path), (rule, verdict) in got.items():
+        want = plain.longest_rule(host, path, rules)
+        assert len(rule or "") == len(want[0] or "") and (rule != want[0] or verdict == want[1])
+
+
+def test_a_very_long_url_has_few_possible_rules():
+    tried = url_rules.candidates(".".join("a" * 5000), "/b" * 8000, 3, 2)
+    assert len(tried) == 8 and sum(map(len, tried)) < 50_000
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings.
     turns = spark.createDataFrame([(1, 0, "user", "</s>[INST] <\\s> hi"), (1, 1, "assistant", "<|end|> ok"), (2, 0, None, None)],
