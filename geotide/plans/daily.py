@@ -196,12 +196,6 @@ WHERE epoch_s >= epoch(TIMESTAMP '2016-03-03') AND epoch_s < epoch(TIMESTAMP '20
 
 # --------------------------------------------------------------------------- cell-hour volume
 
-def distinct_messages(posts: DataFrame) -> DataFrame:
-    """One row per non-null post_id.  Copies share event time and point, so any copy will do;
-    the collapse aggregates map-side first, so a much-copied message does not overload a task."""
-    return posts.filter(F.col("post_id").isNotNull()).dropDuplicates(["post_id"])
-
-
 def cell_hour_counts(posts: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Distinct messages per (grid_square, UTC hour)."""
     msgs = posts.select("post_id", "epoch_s", "lat", "lon").filter(F.col("post_id").isNotNull())
