@@ -86,16 +86,18 @@ def _range_batches(df: DataFrame, col: str, batches: int, root: str) -> list[Dat
     return out
 
 
-def posts_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 6, out_dir: str | None = None) -> DataFrame:
-    """Current row per message after merging posts in ``batches`` collection-time batches."""
+def posts_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 6, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
+    """Current row per message after merging posts in ``batches`` collection-time batches.
+
+    ``buckets`` is how many parts a new table gets; take more for a large one."""
     root = f"{out_dir or table_root(spark, 'posts_latest_upsert', data_dir)}/posts_{batches}"
     posts = read_table(spark, data_dir, "posts")
     parts = _range_batches(posts.withColumn("_t", F.unix_micros("collected_at")), "_t", batches, root)
-    table = KeyedTable(spark, root, "post_id", posts.select(*POST_COLUMNS).schema, latest_posts)
+    table = KeyedTable(spark, root, "post_id", posts.select(*POST_COLUMNS).schema, latest_posts, buckets)
     return apply_batches(table, [p.drop("_t") for p in parts])
 
 
-def incidents_upsert(spark: SparkSession, data_dir: str, batches: int = 4, out_dir: str | None = None) -> DataFrame:
+def incidents_upsert(spark: SparkSession, data_dir: str, batches: int = 4, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
     """Incidents table after merging complaint batches by complaint number, with quarantine."""
     root = out_dir or table_root(spark, "incidents_upsert", data_dir)
     complaints = read_table(spark, data_dir, "complaints")
@@ -104,7 +106,7 @@ def incidents_upsert(spark: SparkSession, data_dir: str, batches: int = 4, out_d
         "law_cat_cd", "addr_pct_cd", "latitude", "longitude"))
     folder = f"{root}/incidents_{batches}"
     parts = _range_batches(typed, "cmplnt_num", batches, folder)
-    result = apply_batches(KeyedTable(spark, folder, "cmplnt_num", typed.schema, one_per_complaint), parts)
+    result = apply_batches(KeyedTable(spark, folder, "cmplnt_num", typed.schema, one_per_complaint, buckets), parts)
     complaint_src.quarantined(result).write.mode("overwrite").parquet(f"{root}/quarantine_{batches}")
     return result.select(*complaint_src.INCIDENT_COLUMNS)
 
