@@ -21,12 +21,11 @@ LANDING_SCHEMA = "value string, file_name string"
 
 def file_lines(files: DataFrame) -> DataFrame:
     """``file_name, line_no, line`` from whole-file rows ``file_name, value``."""
-    parts = F.split(F.col("value"), "\n", -1)
-    lines = files.select("file_name", F.size(parts).alias("_n"), F.col("value").endswith("\n").alias("_nl"),
-                         F.posexplode(parts).alias("pos", "line"))
-    # A final newline leaves one empty element after it, which is not a line of the file.
-    return (lines.filter(~(F.col("_nl") & (F.col("pos") == F.col("_n") - 1)))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    # A final newline ends the last line.  It is cut off before the split, so that no column but the lines is worked
+    # out for each of them; the whole text read again for every line would cost the square of a file's length.
+    text = F.regexp_replace(F.col("value"), "\n\\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def _write_batch(out_dir: str):
@@ -39,9 +38,11 @@ def _write_batch(out_dir: str):
 
 
 def start_message_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         files_per_batch: int = 16, available_now: bool = True):
-    """Start the ingest stream; returns the ``StreamingQuery``."""
-    files = (spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", files_per_batch)
+                         bytes_per_batch: int = 256 << 20, available_now: bool = True):
+    """Start the ingest stream; returns the ``StreamingQuery``.
+
+    Micro-batches are bounded by the size of their files, not by their number, so many small files take few of them."""
+    files = (spark.readStream.format("text").option("wholetext", "true").option("maxBytesPerTrigger", bytes_per_batch)
              .schema(LANDING_SCHEMA).load(landing_dir))
     writer = files.writeStream.foreachBatch(_write_batch(out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
