@@ -8,7 +8,7 @@ the minimum is outside, a point on the maximum inside, a point on an inner bound
 lower cell.  Out-of-grid, null and NaN points get cell ``-1``; they are kept, not dropped.
 
 ``cell_index`` never builds an array per row: it guesses the index from the step and corrects it
-by one against the exact bound formula, so it stays inside whole-stage codegen.
+by one against constant tables of the bounds.
 """
 
 from __future__ import annotations
@@ -74,21 +74,16 @@ class Axis:
     def dimension(self) -> int:
         return len(self.bounds) - 1
 
-    def bound_col(self, k: Column) -> Column:
-        kd = k.cast("double")
-        formula = F.lit(self.hi - self.lo) * (kd / F.lit(self.n)) + F.lit(self.lo)
-        return F.when(k > F.lit(self.inner), F.lit(self.hi)).otherwise(formula)
-
     def index_col(self, x: Column) -> Column:
-        """Number of bounds strictly below ``x`` (0 .. dimension + 1); null for null/NaN."""
+        """Number of bounds strictly below ``x`` (0 .. dimension + 1); null for null.
+
+        ``x`` must not be NaN.  The index guessed from the step is corrected by one against the bounds on both sides."""
         last = self.inner + 1
         guess = F.ceil((x - F.lit(self.lo)) / F.lit(self.hi - self.lo) * F.lit(self.n))
         guess = F.least(F.greatest(guess, F.lit(0)), F.lit(last + 1)).cast("int")
-        # guess should satisfy bound(guess - 1) < x <= bound(guess); fix one-off rounding.
-        down = (guess >= 1) & (self.bound_col(guess - 1) >= x)
-        up = (guess <= last) & (self.bound_col(guess) < x)
-        fixed = F.when(down, guess - 1).when(up, guess + 1).otherwise(guess)
-        return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("int")).otherwise(fixed)
+        below = F.array(*map(F.lit, (-math.inf, *self.bounds)))
+        above = F.array(*map(F.lit, (*self.bounds, math.inf)))
+        return guess - (F.get(below, guess) >= x).cast("int") + (F.get(above, guess) < x).cast("int")
 
 
 @dataclass(frozen=True)
@@ -165,13 +160,13 @@ CITY_GRID = Grid(
 
 def cell_index(lat: Column, lon: Column, grid: Grid = CITY_GRID, stride: str = "unique") -> Column:
     """Grid cell id of (lat, lon) as an int column; -1 outside the grid, for null or NaN."""
-    lat = lat.cast("double")
-    lon = lon.cast("double")
-    i = grid.lat_axis.index_col(lat)
-    j = grid.lon_axis.index_col(lon)
-    inside = (i >= 1) & (i <= grid.lat_grid_dimension) & (j >= 1) & (j <= grid.lon_grid_dimension)
-    cell = F.lit(grid.stride(stride)) * (i - 1) + (j - 1)
-    return F.when(F.coalesce(inside, F.lit(False)), cell).otherwise(F.lit(-1)).cast("int")
+    def part(x: Column, axis: Axis, stride: int) -> Column:
+        """The share of an axis in the cell id, looked up by the index, so that the index is worked out only once."""
+        ids = F.array(F.lit(None).cast("int"), *(F.lit(stride * i) for i in range(axis.dimension)), F.lit(None).cast("int"))
+        return F.get(ids, axis.index_col(F.nanvl(x.cast("double"), F.lit(None).cast("double"))))
+
+    cell = part(lat, grid.lat_axis, grid.stride(stride)) + part(lon, grid.lon_axis, 1)
+    return F.coalesce(cell, F.lit(-1))
 
 
 def cell_index_by_count(lat: Column, lon: Column, grid: Grid = CITY_GRID, stride: str = "unique") -> Column:

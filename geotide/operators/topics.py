@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import write_and_read
+from .inference import topic_mixture
 
 NUM_FEATURES = 1 << 18
 
@@ -37,7 +38,7 @@ def _numbered(buckets: DataFrame) -> DataFrame:
     return buckets.select("bucket").distinct().select("bucket", (F.row_number().over(Window.orderBy("bucket")) - 1).alias("dense"))
 
 
-def term_bucket(term: str = "term", num_features: int = NUM_FEATURES) -> Column:
+def term_bucket(term: str | Column = "term", num_features: int = NUM_FEATURES) -> Column:
     """The hash bucket that a term is counted in."""
     return F.pmod(F.hash(term), F.lit(num_features))
 
@@ -147,8 +148,13 @@ class TopicModel:
 
     def mixtures(self, term_counts: DataFrame, key: str) -> DataFrame:
         """``key, topic_distribution`` of every document of ``key, term, n``, also of those without a known term."""
-        docs = hashed_count_vectors(term_counts, key, all_docs=term_counts.select(key).distinct(), index=self.index)
-        return topic_arrays(self.lda, docs, self.lda.getK()).select(key, "topic_distribution")
+        counts = term_counts.groupBy(key, term_bucket().alias("bucket")).agg(F.sum("n").cast("double").alias("n"))
+        known = counts.join(F.broadcast(self.index), "bucket", "left")
+        pair = F.when(F.col("dense").isNotNull(), F.struct("dense", "n"))
+        docs = known.groupBy(key).agg(F.array_sort(F.collect_list(pair)).alias("pairs"))
+        mixture = topic_mixture(F.col("pairs.dense"), F.col("pairs.n"), self.lda.topicsMatrix().toArray(),
+                                self.lda.estimatedDocConcentration().toArray())
+        return docs.select(key, mixture.alias("topic_distribution"))
 
     def bucket_weights(self) -> DataFrame:
         """``bucket, topic, weight``: the probability of each bucket in each topic."""

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import as_date, epoch_to_date
+from ..functions.calendar import as_date, day_index, day_to_date, epoch_to_date
 from ..functions.grid import CITY_GRID, Grid, cell_bounds, cell_index
 from ..functions.text import tokenize
 from ..operators import counts, evaluate, topics
@@ -86,11 +86,14 @@ def cell_day_topics(spark: SparkSession, data_dir: str, prediction_date=DEFAULT_
     """Topic mixture of the messages of every grid cell and day, all from the model of one prediction date."""
     model, _ = fitted_topic_model(spark, data_dir, prediction_date)
     posts = spread(read_table(spark, data_dir, "posts").select("epoch_s", "lat", "lon", "tweet"))
-    place = F.struct(cell_index(F.col("lat"), F.col("lon")).alias("grid_square"), epoch_to_date(F.col("epoch_s")).alias("date"))
-    terms = posts.select(place.alias("doc"), F.explode(tokenize(F.col("tweet"))).alias("term"))
-    mixtures = model.mixtures(terms.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("n")), "doc")
-    messages = posts.groupBy(place.alias("doc")).agg(F.count(F.lit(1)).alias("messages"))
-    return messages.join(mixtures, "doc", "left").select("doc.*", "messages", "topic_distribution")
+    # One number per cell and day; cells start at -1.
+    doc = (day_index(F.col("epoch_s")) * (CITY_GRID.grid_size + 1) + cell_index(F.col("lat"), F.col("lon")) + 1).alias("doc")
+    # The document is worked out once a message, below the split into terms.
+    terms = posts.select(doc, tokenize(F.col("tweet")).alias("tokens")).select("doc", F.explode("tokens").alias("term"), F.lit(1).alias("n"))
+    messages = posts.groupBy(doc).agg(F.count(F.lit(1)).alias("messages"))
+    cell, day = F.pmod("doc", F.lit(CITY_GRID.grid_size + 1)) - 1, F.floor(F.col("doc") / (CITY_GRID.grid_size + 1))
+    return messages.join(model.mixtures(terms, "doc"), "doc", "left").select(
+        cell.cast("int").alias("grid_square"), day_to_date(day).alias("date"), "messages", "topic_distribution")
 
 
 def weekday_vector(d) -> F.Column:

@@ -63,3 +63,8 @@ def test_arithmetic_matches_counting_on_random_and_edge_points(spark):
         pts.append((40.7, math.nextafter(b, -100)))
     got = _cells(spark, CITY_GRID, pts)
     assert got == [CITY_GRID.cell_of(a, b) for a, b in pts]
+
+
+def test_cell_is_worked_out_few_times_a_point(spark, capsys):
+    spark.createDataFrame([(40.7, -74.0)], "lat double, lon double").select(cell_index(F.col("lat"), F.col("lon")).alias("cell")).explain()
+    assert 2 <= capsys.readouterr().out.lower().count("ceil") <= 6
