@@ -63,11 +63,12 @@ def valid_days(trailing: DataFrame, min_total: int) -> DataFrame:
             .select("day", "date", "trailing"))
 
 
-def histogram(values: DataFrame, col: str, bins: int, count_name: str) -> DataFrame:
+def histogram(values: DataFrame, col: str, bins: int, count_name: str, times: str | None = None) -> DataFrame:
     """Equal-width histogram of ``col`` in exactly ``bins`` bins over ``[min, max]``.
 
     Bin ``b`` covers ``lo + (b-1)w <= x < lo + bw``, the last bin also holding ``x = max``; when
     all values are equal the range is ``lo +- 0.5``.  Empty bins are present with count 0.
+    ``times`` names a column that tells how often a row counts.
     """
     stats = (values.agg(F.min(col).cast("double").alias("lo0"), F.max(col).cast("double").alias("hi0"))
              .select(F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
@@ -80,9 +81,9 @@ def histogram(values: DataFrame, col: str, bins: int, count_name: str) -> DataFr
     # Correct the float division by one against the exact edge formula, then close the last bin.
     guess = (F.when(x < lo + (guess - 1).cast("double") * w, guess - 1)
              .when(x >= lo + guess.cast("double") * w, guess + 1).otherwise(guess))
-    binned = (values.filter(F.col(col).isNotNull()).select(col)
-              .select(F.least(F.greatest(guess, F.lit(1)), F.lit(bins)).alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias(count_name)))
+    binned = (values.filter(F.col(col).isNotNull()).select(col, (F.col(times) if times else F.lit(1)).alias("_times"))
+              .select(F.least(F.greatest(guess, F.lit(1)), F.lit(bins)).alias("bin"), "_times")
+              .groupBy("bin").agg(F.sum("_times").alias(count_name)))
     edges = stats.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "w")
     return (edges.join(binned, "bin", "left")
             .select(F.col("bin").cast("int").alias("bin"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import date_time_to_timestamp, hour_floor, parse_mdy
 from ..operators import regions, sentiment, volume
+from ..session import shared_dir
 from ..sources.tables import read_table, spread
 
 
@@ -136,7 +137,10 @@ def polarity_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
     """Histogram of per-row message polarity (null polarity left out) in ``bins`` bins."""
     posts = spread(read_table(spark, data_dir, "posts").select("tweet"))
     scored = sentiment.text_sentiment(posts, "tweet", read_table(spark, data_dir, "lexicon"))
-    return volume.histogram(scored.filter(F.col("polarity").isNotNull()), "polarity", bins, "messages")
+    # Messages are scored once; range and bins then come from the short table of polarities.
+    shared_dir(spark)
+    counted = scored.filter(F.col("polarity").isNotNull()).groupBy("polarity").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    return volume.histogram(counted, "polarity", bins, "messages", times="n")
 
 
 def _polarity_rows_sql() -> str:
