@@ -13,10 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from ..functions.calendar import epoch_bounds
 from ..operators import evaluate, regions as region_ops
 from ..operators.factors import nonnegative_factorization
+from ..operators.inference import fit_topics, topic_mixture
+from ..operators.topics import NUM_FEATURES, term_bucket
 from ..session import shared_dir, table_root
-from ..sources.tables import files_tag, hadoop_path, read_table, write_and_read, write_table
+from ..sources.tables import files_tag, hadoop_path, read_table, spread, write_and_read, write_table
 from .regions import next_hour_labels_of, precinct_hour_stats_of, precinct_points
 from .text import terms
 
@@ -155,27 +157,17 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- topics
 
-#: Messages per task of a topic fit; the number of tasks follows from the messages, not from the cluster.
-MESSAGES_PER_TASK = 50_000
-
-
 def message_topics(rows: DataFrame, messages: DataFrame, k: int = REGION_TOPICS, seed: int = 0) -> DataFrame:
     """``rows(tweet, ...)`` with ``topic_distribution`` (uniform for messages without terms).
 
-    One LDA is fitted on all ``messages(tweet)``: online, 5 passes over all of them, learning offset 50."""
-    counted = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 18)
-    with_terms = lambda df: counted.transform(df.withColumn("terms", terms(F.coalesce("tweet", F.lit("")))))
-    tasks = -(-messages.count() // MESSAGES_PER_TASK) or 1
-    dealt = messages.select("tweet").repartition(tasks, "tweet").sortWithinPartitions("tweet")
-    fitted_on = with_terms(dealt).select("features").persist()
-    lda = LDA(k=k, seed=seed, optimizer="online", maxIter=5, learningOffset=50.0, subsamplingRate=1.0, featuresCol="features",
-              topicDistributionCol="topic_vector")
-    model = lda.fit(fitted_on)
+    One topic model is fitted on all ``messages(tweet)``: online, 5 passes over all of them, learning offset 50."""
+    buckets = F.transform(terms(F.coalesce("tweet", F.lit(""))), lambda term: term_bucket(term))
+    counted = lambda df: df.withColumn("buckets", buckets).withColumn("counts", F.array_repeat(F.lit(1.0), F.size("buckets")))
+    fitted_on = counted(spread(messages.select("tweet"))).select("buckets", "counts").filter(F.size("buckets") > 0).persist()
+    weights = fit_topics(fitted_on, k, NUM_FEATURES, seed, passes=5, offset=50.0)
     fitted_on.unpersist()
-    scored = model.transform(with_terms(rows)).withColumn("topic_distribution", vector_to_array("topic_vector"))
-    uniform = F.array_repeat(F.lit(1.0 / k), k)
-    has_terms = F.size("terms") > 0
-    return scored.withColumn("topic_distribution", F.when(has_terms, F.col("topic_distribution")).otherwise(uniform))
+    mixture = topic_mixture(F.col("buckets"), F.col("counts"), weights, np.full(k, 1.0 / k))
+    return counted(rows).withColumn("topic_distribution", mixture).drop("buckets", "counts")
 
 
 def region_topics_of(rows: DataFrame, messages: DataFrame) -> DataFrame:
