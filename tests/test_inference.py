@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from geotide.operators import inference
 from geotide.operators.inference import document_weights, exp_digamma
 
 
@@ -24,3 +25,12 @@ def test_weights_are_settled_and_do_not_depend_on_other_documents():
         alone = document_weights(b, n, np.array([0]), np.array([size]), topics, prior)
         assert np.allclose(alone[0], found[i], atol=1e-9)
     assert np.allclose(found[sizes == 0], 0.2)
+
+
+def test_documents_of_many_sizes_are_settled_in_few_groups(monkeypatch):
+    groups, settle = [], inference._settle
+    monkeypatch.setattr(inference, "_settle", lambda terms, *rest: groups.append(terms.shape) or settle(terms, *rest))
+    rnd, sizes = np.random.default_rng(2), np.arange(1, 400)
+    buckets = rnd.integers(0, 50, sizes.sum())
+    found = document_weights(buckets, np.ones(len(buckets)), np.cumsum(sizes) - sizes, sizes, rnd.random((50, 3)), np.full(3, 0.2))
+    assert len(groups) < 40 and np.allclose(found.sum(1), sizes + 0.6)
