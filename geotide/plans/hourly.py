@@ -161,13 +161,13 @@ def message_topics(rows: DataFrame, messages: DataFrame, k: int = REGION_TOPICS,
     """``rows(tweet, ...)`` with ``topic_distribution`` (uniform for messages without terms).
 
     One topic model is fitted on all ``messages(tweet)``: online, 5 passes over all of them, learning offset 50."""
-    buckets = F.transform(terms(F.coalesce("tweet", F.lit(""))), lambda term: term_bucket(term))
-    counted = lambda df: df.withColumn("buckets", buckets).withColumn("counts", F.array_repeat(F.lit(1.0), F.size("buckets")))
-    fitted_on = counted(spread(messages.select("tweet"))).select("buckets", "counts").filter(F.size("buckets") > 0).persist()
+    buckets = F.transform(terms(F.coalesce("tweet", F.lit(""))), lambda term: term_bucket(term)).alias("buckets")
+    # Kept for all passes as whole short arrays; a filter on them would split every message twice.
+    fitted_on = spread(messages.select("tweet")).select(buckets).persist()
     weights = fit_topics(fitted_on, k, NUM_FEATURES, seed, passes=5, offset=50.0)
     fitted_on.unpersist()
-    mixture = topic_mixture(F.col("buckets"), F.col("counts"), weights, np.full(k, 1.0 / k))
-    return counted(rows).withColumn("topic_distribution", mixture).drop("buckets", "counts")
+    mixture = topic_mixture(F.col("buckets"), F.array_repeat(F.lit(1.0), F.size("buckets")), weights, np.full(k, 1.0 / k))
+    return rows.select("*", buckets).withColumn("topic_distribution", mixture).drop("buckets")
 
 
 def region_topics_of(rows: DataFrame, messages: DataFrame) -> DataFrame:
@@ -199,6 +199,7 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = feature_frame_of(stats, labels).checkpoint()
     frame = apply_means(apply_codes(frame, fit_codes(frame)))
     topics_df = region_topics_of(rows.select("post_id", "epoch_s", "tweet", "precinct"), read_table(spark, data_dir, "posts"))
+    topics_df = topics_df.checkpoint()  # dealing the folds reads the frame several times
     frame = frame.join(topics_df, ["precinct", "hour"], "left")
     train = evaluate.stratified_folds(frame.filter(F.col("split") == "train"), "label", ["precinct", "hour"], FOLDS,
                                       SEED)

@@ -1,5 +1,8 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from geotide.plans import hourly
 from geotide.plans.hourly import message_topics
 
 
@@ -17,3 +20,13 @@ def test_topics_do_not_depend_on_how_rows_are_dealt(spark):
         assert shares == pytest.approx(results[1][tweet], abs=1e-6)
         assert sum(shares) == pytest.approx(1)
     assert results[0][""] == [0.2] * 5 == results[0][None]
+
+
+def test_fitting_splits_each_message_once(spark, monkeypatch, capsys):
+    def plan_only(docs, k, size, *_, **__):
+        docs.explain()
+        return np.ones((size, k))
+    monkeypatch.setattr(hourly, "fit_topics", plan_only)
+    messages = spark.range(20).select(F.concat(F.lit("fire engine "), "id").alias("tweet"))
+    message_topics(messages, messages)
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
