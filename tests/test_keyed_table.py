@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from geotide.sources import keyed_table
 from geotide.sources.keyed_table import KeyedTable
 
 SCHEMA = "k long, v int"
@@ -72,3 +73,20 @@ def test_two_runs_at_once_do_not_lose_a_merge(spark, opened):
     with pytest.raises(RuntimeError):
         second.merge(spark.createDataFrame([(2, 2)], SCHEMA), "b")
     assert _values(opened()) == {1: 1}
+
+
+def test_a_large_bucket_gets_new_rows_as_a_layer(spark, opened, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SMALL_BUCKET_BYTES", 0, raising=False)
+    monkeypatch.setattr(keyed_table, "MOST_LAYERS", 3, raising=False)
+    table, want = opened(), {k: 5 for k in range(100)}
+    table.merge(spark.createDataFrame(list(want.items()), SCHEMA), "all")
+    before = table.folders()
+    sizes = []
+    for i, row in enumerate([(5, 7), (5, 6), (5, 9), (5, 1)]):
+        table.merge(spark.createDataFrame([row], SCHEMA), f"one {i}")
+        want[5] = max(want[5], row[1])
+        assert _values(table) == _values(opened()) == want and table.rows().count() == 100
+        bucket, = (b for b, folder in table.folders().items() if folder != before[b])
+        sizes.append(spark.read.parquet(f"{tmp_path}/table/{table.folders()[bucket]}").count())
+    assert sizes[:2] == [1, 1] and sizes[2] > 1 and sizes[3] == 1
+    assert not Path(f"{tmp_path}/table/{before[bucket]}").exists()
