@@ -210,9 +210,12 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest(max_depth: int | None = 3, min_leaf: int = 100) -> RandomForestClassifier:
-    """Random forest of 10 Gini trees, seed 111; ``max_depth=None`` grows trees as deep as Spark allows."""
+    """Random forest of 10 Gini trees, seed 111; ``max_depth=None`` grows trees as deep as Spark allows.
+
+    Deep trees have many nodes, so each row's node is kept between levels: no task gets the trees or walks down them."""
     return RandomForestClassifier(numTrees=10, impurity="gini", maxDepth=30 if max_depth is None else max_depth,
-                                  minInstancesPerNode=min_leaf, seed=SEED, featuresCol="features", labelCol="label")
+                                  minInstancesPerNode=min_leaf, seed=SEED, featuresCol="features", labelCol="label",
+                                  cacheNodeIds=max_depth is None)
 
 
 def held_out_predictions(data: DataFrame, estimator: RandomForestClassifier,

@@ -39,3 +39,11 @@ def test_months_reach_the_scan(spark, sf_small, capsys):
     hourly._hourly_inputs(spark, sf_small)[0].explain("formatted")
     plan = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line and "epoch_s" in line)
     assert "GreaterThanOrEqual(epoch_s,1470009600)" in plan and "LessThan(epoch_s,1480550400)" in plan
+
+
+def test_deep_forests_keep_the_node_of_each_row(rows):
+    train = rows.filter("split = 'train'")
+    deep = hourly.forest(max_depth=None, min_leaf=1)
+    assert deep.getCacheNodeIds()
+    plain = deep.copy().setCacheNodeIds(False)
+    assert deep.fit(train).toDebugString.split("\n")[1:] == plain.fit(train).toDebugString.split("\n")[1:]
