@@ -17,8 +17,9 @@ from .daily import DEFAULT_PREDICTION_DATE, filter_by_dates
 from .regions import precinct_points
 
 HISTORY_DAYS = 31
-#: Term pattern of the precinct-hour vectorisers: runs of two or more word characters.
-TERM_PATTERN = r"(?U)\b\w\w+\b"
+#: Term pattern of the precinct-hour vectorisers: runs of two or more word characters.  The common ones are named first, as
+#: they are found faster than by their Unicode class.
+TERM_PATTERN = r"(?U)[a-z0-9_\w]{2,}+"
 
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,14 @@ def test_letter_runs_and_long_numbers_stay_whole(spark):
              f"{number}, then 1,000.50": [number, ",", "then", "1,000.50"]}
     df = spark.createDataFrame([(t,) for t in cases], "tweet string")
     assert {r.tweet: r.tokens for r in df.select("tweet", tokenize(F.col("tweet")).alias("tokens")).collect()} == cases
+
+
+def test_terms_are_whole_words_of_two_or_more_characters(spark):
+    from geotide.plans.text import terms
+    # Made-up messages: other scripts, combining marks, digits of other scripts, joiners, single characters.
+    texts = ["Zug-Ausfall a1 x _y_ 7 42nd", "e\u0301t\u00e9 \u0130stanbul na\u00efve", "\u0645\u062a\u0631\u0648 \u0661\u0662 \u5730\u9244 \u99c5",
+             "a\u200db c\u200c \u24d0\u24d1 \U0001f687 ok\U0001f687go", "\u0301a b\u0301 owl's"]
+    plain = F.regexp_extract_all(F.lower("t"), F.lit(r"(?U)(\b\w\w+\b)"), 1)
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(terms(F.col("t")).alias("found"), plain.alias("plain")).collect()
+    assert [r.found for r in found] == [r.plain for r in found]
+    assert found[0].found == ["zug", "ausfall", "a1", "_y_", "42nd"]
