@@ -40,6 +40,8 @@ NUMERIC = ("polarity", "rtwts", "fvrts", "counts")
 REGION_TOPICS = 5
 SEED = 111
 FOLDS = 6
+#: Rows per task while forests of unlimited depth grow.
+ROWS_PER_TASK = 50_000
 
 
 def positive_probability() -> F.Column:
@@ -243,6 +245,19 @@ def held_out_predictions(data: DataFrame, estimator: RandomForestClassifier,
     return out, models
 
 
+def deep_forests(data: DataFrame) -> list:
+    """For each fold, the forest of unlimited depth fitted on the other folds.
+
+    On every level each task counts for all nodes, tens of thousands in deep trees, and passes all counts on, so many short
+    tasks cost more than they save: rows are dealt to one task per ``ROWS_PER_TASK``.  How they are dealt and ordered depends
+    on their key and number only, so the forests are the same on any cluster size."""
+    tasks = max(1, -(-data.count() // ROWS_PER_TASK))
+    rows = data.repartition(tasks, "precinct", "hour").sortWithinPartitions("precinct", "hour").persist()
+    _, models = held_out_predictions(rows, forest(max_depth=None, min_leaf=1))
+    rows.unpersist()
+    return models
+
+
 def hourly_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the depth-3 forest on each held-out fold, and their mean (fold null)."""
     preds, _ = held_out_predictions(model_rows(spark, data_dir), forest())
@@ -259,8 +274,7 @@ def cv_accuracy(preds: DataFrame) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten largest mean impurity importances of the unlimited-depth forest over the six folds."""
-    _, models = held_out_predictions(model_rows(spark, data_dir), forest(max_depth=None, min_leaf=1))
-    return largest_importances(spark, models)
+    return largest_importances(spark, deep_forests(model_rows(spark, data_dir)))
 
 
 def largest_importances(spark: SparkSession, models: list) -> DataFrame:
@@ -348,8 +362,7 @@ def hourly_incident_job(spark: SparkSession, data_dir: str, out_dir: str | None
     write_table(cv_accuracy(preds), f"{root}/cv_accuracy")
     write_table(evaluate.confusion_matrix(preds), f"{root}/confusion_matrix")
     write_table(cv_auc(preds), f"{root}/roc_auc")
-    _, models = held_out_predictions(data, forest(max_depth=None, min_leaf=1))
-    write_table(largest_importances(spark, models), f"{root}/importances")
+    write_table(largest_importances(spark, deep_forests(data)), f"{root}/importances")
     train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
     model = forest().fit(train)
     p1 = positive_probability()

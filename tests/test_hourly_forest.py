@@ -47,3 +47,17 @@ def test_deep_forests_keep_the_node_of_each_row(rows):
     assert deep.getCacheNodeIds()
     plain = deep.copy().setCacheNodeIds(False)
     assert deep.fit(train).toDebugString.split("\n")[1:] == plain.fit(train).toDebugString.split("\n")[1:]
+
+
+def test_deep_forests_take_few_tasks_and_do_not_depend_on_how_rows_came(rows, monkeypatch):
+    fitted = []
+
+    def fit_once(data, estimator):
+        model = estimator.copy().setMaxDepth(3).fit(data.filter("split = 'train'"))
+        fitted.append((data.rdd.getNumPartitions(), model.toDebugString.split("\n")[1:]))
+        return None, []
+    monkeypatch.setattr(hourly, "held_out_predictions", fit_once)
+    monkeypatch.setattr(hourly, "ROWS_PER_TASK", -(-rows.count() // 3))
+    for parts in (2, 7):
+        hourly.deep_forests(rows.repartition(parts))
+    assert fitted[0][0] == 3 and fitted[0] == fitted[1]
