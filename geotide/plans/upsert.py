@@ -12,6 +12,7 @@ whatever is new or changed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,16 @@ def _fingerprint(batch: DataFrame) -> str:
 
 
 def apply_batches(table: KeyedTable, batches: list[DataFrame]) -> DataFrame:
-    """The table's rows after merging each batch that was not merged before."""
+    """The table's rows after merging each batch that was not merged before.
+
+    The fingerprint, the search for touched buckets and the merge each read the whole batch, so its rows stay on the
+    executors' disks until it is merged, and its source is read once."""
     for batch in batches:
-        table.merge(batch, _fingerprint(batch))
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            table.merge(batch, _fingerprint(batch))
+        finally:
+            batch.unpersist()
     return table.rows()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from geotide.plans import daily, upsert
+from geotide.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture
@@ -44,3 +45,19 @@ def test_incidents_that_came_since_the_last_run_are_merged(spark, sf_tiny, grown
     upsert.incidents_upsert(spark, grown("complaints", "cmplnt_num", 3), batches=2, out_dir=out)
     again = upsert.incidents_upsert(spark, grown("complaints", "cmplnt_num", 10), batches=2, out_dir=out)
     assert rows_of_spark(again) == rows_of_spark(daily.complaint_ingest(spark, sf_tiny, out_dir=f"{tmp_path}/ingest"))
+
+
+def test_the_source_of_a_batch_is_read_once(spark, tmp_path):
+    schema = spark.createDataFrame([], "post_id long, collected_at long, rtwts int, fvrts int").schema
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        read.add(1)
+        return row
+
+    batches = [[(1, 5, 0, None), (1, 5, 0, 2), (2, None, None, None), (2, None, None, None), (None, 9, 1, 1)], [(1, 4, 7, 7), (3, 1, None, 0)], []]
+    frames = [spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(noted), schema) for rows in batches]
+    table = KeyedTable(spark, f"{tmp_path}/table", "post_id", schema, upsert.latest_posts, buckets=4)
+    got = upsert.apply_batches(table, frames)
+    assert sorted(map(tuple, got.collect())) == [(1, 5, 0, 2), (2, None, None, None), (3, 1, None, 0)]
+    assert read.value == 7 and not any(f.is_cached for f in frames)
