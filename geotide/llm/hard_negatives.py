hard_negatives: multiply anchors and rows in one matrix product

Symptom: mining hard negatives among 51,282 vectors took 1,127 CPU seconds per GB of input, 824 of them in Python.
Evidence: a profile of the search showed most time in copying two vectors for every pair before multiplying them, then in sorting scores that no range wanted and in building one small result batch per anchor.
Fix: 128 anchors and the rows whose score interval reaches one of them are multiplied at once, exact scores outside the wanted range go before sorting, and results leave in batches. Anchors and rows are sorted by label within their task, so a search for equal labels passes over rows of other labels. Products too large to be exact in floating point are taken in whole numbers.
Effect: at 0.6 GB of input CPU 317 -> 261 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 4203 -> 1168 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 194 -> 39 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 289 -> 276 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -7,9 +7,11 @@ block by block, first by short codes:
   Stored with it is its alignment: the length of the vector's part along its code, and of the rest;
 * an anchor is rounded to four bits per component, so its product with a code is a few population counts;
 * by the Cauchy-Schwarz inequality the rest adds no more than the product of both rests, which gives an interval
-  that surely holds the score.  Only pairs whose interval reaches the scores still wanted are multiplied out.  Sure
-  intervals are wide, so this saves work where the best scores are high, as with tight groups of vectors, and little
-  where even close vectors differ much.
+  that surely holds the score.  Only rows with an interval that reaches the scores still wanted are multiplied out,
+  with all anchors at hand in one matrix product.  Sure intervals are wide, so this saves work where the best scores
+  are high, as with tight groups of vectors, and little where even close vectors differ much;
+* anchors and rows come in order of their labels, so anchors at hand share a few labels and rows of others are passed
+  over at once where labels must be equal.
 
 A task keeps the best rows of each anchor while it reads its share of the table, so it emits a few rows per anchor.
 """
@@ -31,7 +33,10 @@ ANCHORS, ROWS = 2048, 1 << 17
 #: A small table is dealt over this many tasks.
 LEAST_SHARES = 16
 _PLANES, _ZERO = 4, 8
-_PAIRS = 1 << 15
+#: Products of whole vectors are exact in floating point while the product of their lengths is below this.
+_EXACT = 1 << 52
+#: Anchors that are compared with some rows at once.
+_TOGETHER = 128
 _ANY = (-(1 << 63) + 1, (1 << 63) - 1)
 
 
@@ -71,12 +76,12 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [*rows.schema.names, "code", "along", "rest"])
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, ranges: list[dict], count: int) -> list[np.ndarray]:
+def _best(scores: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray, count: int) -> list[np.ndarray]:
     """For each range of scores the positions of its first ``count`` rows, higher scores and then smaller ids first."""
     order = np.lexsort((ids, -scores))
     down = -scores[order]
-    cuts = [(np.searchsorted(down, -r["high"], "left"), np.searchsorted(down, -r["low"], "right")) for r in ranges]
-    return [order[a:min(b, a + count)] for a, b in cuts]
+    starts, stops = np.searchsorted(down, -high, "left"), np.searchsorted(down, -low, "right")
+    return [order[a:min(b, a + count)] for a, b in zip(starts.tolist(), stops.tolist())]
 
 
 class _Search:
@@ -85,7 +90,7 @@ class _Search:
     def __init__(self, key: list[int], anchors: pa.RecordBatch, same_label: bool, count: int):
         self.key, self._same, self._count = key, same_label, count
         self._ids, self._labels = np.asarray(anchors.column("vec_id")), np.asarray(anchors.column("label"))
-        self._ranges = anchors.column("ranges").to_pylist()
+        self._ranges = [np.array([(r["tag"], r["low"], r["high"]) for r in ranges], np.int64).T for ranges in anchors.column("ranges").to_pylist()]
         self._vectors = _matrix(anchors.column("vector"), key[-1])
         turned = _rotated(self._vectors.astype(float))
         self._step = np.maximum(np.abs(turned).max(1), 1e-300) / (_ZERO - 1)
@@ -96,8 +101,8 @@ class _Search:
         self._length = np.sqrt((turned ** 2).sum(1))
         self._width = turned.shape[1]
         self._found = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(self._ids)
-        self._low = np.array([min(r["low"] for r in ranges) for ranges in self._ranges], float)
-        self._high = np.array([max(r["high"] for r in ranges) for ranges in self._ranges], float)
+        self._low = np.array([low.min() for _, low, _ in self._ranges], float)
+        self._high = np.array([high.max() for _, _, high in self._ranges], float)
 
     def _candidates(self, part: slice, codes: np.ndarray, ones: np.ndarray, along: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """Whether the interval of each pair (anchor of ``part``, row) reaches the scores still wanted."""
@@ -112,31 +117,39 @@ class _Search:
         ids, labels, vectors = np.asarray(rows.column("vec_id")), np.asarray(rows.column("label")), _matrix(rows.column("vector"), self.key[-1])
         codes = np.asarray(rows.column("code").flatten()).view(np.uint64).reshape(len(ids), -1)
         ones, along, rest = np.bitwise_count(codes).sum(1, dtype=np.int64), np.asarray(rows.column("along")), np.asarray(rows.column("rest"))
-        for first in range(0, len(self._ids), 128):
-            part = slice(first, first + 128)
-            wanted = (self._labels[part, None] == labels) == self._same
-            wanted &= (self._ids[part, None] != ids) & self._candidates(part, codes, ones, along, rest)
-            a, r = np.nonzero(wanted)
-            scores = np.concatenate([np.einsum("ij,ij->i", self._vectors[a[i:i + _PAIRS] + first], vectors[r[i:i + _PAIRS]])
-                                     for i in range(0, len(a), _PAIRS)] or [np.empty(0, np.int64)])
+        number = float if self._length.max() * np.hypot(along, rest).max() < _EXACT else np.int64
+        vectors = vectors.astype(number)
+        for first in range(0, len(self._ids), _TOGETHER):
+            part = slice(first, first + _TOGETHER)
+            wanted = ((self._labels[part, None] == labels) == self._same) & (self._ids[part, None] != ids)
+            met = np.flatnonzero(wanted.any(0))
+            wanted = wanted[:, met] & self._candidates(part, codes[met], ones[met], along[met], rest[met])
+            reached = wanted.any(0)
+            wanted, met = wanted[:, reached], met[reached]
+            scores = self._vectors[part].astype(number) @ vectors[met].T
+            a, r = np.nonzero(wanted & (scores >= self._low[part, None]) & (scores <= self._high[part, None]))
+            scores, others = scores[a, r].astype(np.int64), ids[met[r]]
             edges = np.searchsorted(a, np.arange(len(wanted) + 1)).tolist()
             for i, (start, stop) in enumerate(zip(edges, edges[1:]), first):
                 if stop > start:
-                    self._keep(i, scores[start:stop], ids[r[start:stop]])
+                    self._keep(i, scores[start:stop], others[start:stop])
 
     def _keep(self, i: int, scores: np.ndarray, ids: np.ndarray) -> None:
         scores, ids = np.append(self._found[i][0], scores), np.append(self._found[i][1], ids)
-        best = _best(scores, ids, self._ranges[i], self._count)
+        _, low, high = self._ranges[i]
+        best = _best(scores, ids, low, high, self._count)
         kept = np.unique(np.concatenate(best))
         self._found[i] = scores[kept], ids[kept]
-        self._low[i] = min(scores[b[-1]] if len(b) == self._count else r["low"] for b, r in zip(best, self._ranges[i]))
+        self._low[i] = min(scores[b[-1]] if len(b) == self._count else least for b, least in zip(best, low))
 
     def rows(self) -> Iterator[pa.RecordBatch]:
-        names = ["anchor_id", "tag", "other_id", "score"]
-        for i, (anchor, ranges, (scores, ids)) in enumerate(zip(self._ids.tolist(), self._ranges, self._found)):
-            out = [(anchor, r["tag"], int(ids[k]), int(scores[k])) for r, b in zip(ranges, _best(scores, ids, ranges, self._count)) for k in b]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
+        for first in range(0, len(self._ids), _TOGETHER):
+            out = []
+            for anchor, (tags, low, high), (scores, ids) in zip(*(x[first:first + _TOGETHER] for x in (self._ids, self._ranges, self._found))):
+                best = _best(scores, ids, low, high, self._count)
+                k = np.concatenate(best)
+                out.append((np.full(len(k), anchor), np.repeat(tags, [len(b) for b in best]), ids[k], scores[k]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["anchor_id", "tag", "other_id", "score"])
 
 
 def _nearest(coded: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, same_label: bool, count: int) -> DataFrame:
@@ -149,7 +162,7 @@ def _nearest(coded: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int,
     no_ranges = F.lit(None).cast("array<struct<tag:long,low:long,high:long>>")
     shown = coded.select(numbers(blocks).alias("block"), share.alias("share"), F.lit(1).alias("kind"), "*", no_ranges.alias("ranges"))
     asked = coded.join(anchors, "vec_id").select(block.alias("block"), numbers(shares).alias("share"), F.lit(0).alias("kind"), *coded.columns, "ranges")
-    dealt = asked.unionByName(shown).repartition(min(blocks * shares, 1 << 15), "block", "share").sortWithinPartitions("block", "share", "size", "kind")
+    dealt = asked.unionByName(shown).repartition(min(blocks * shares, 1 << 15), "block", "share").sortWithinPartitions("block", "share", "size", "kind", "label")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, asking, current = [], None, None
